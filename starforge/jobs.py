@@ -10,11 +10,16 @@ folder in the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starforge.plans import analytics, dimensions, fact
-from starforge.sources import codebook, code_lists, html_tables
+from starforge.operators import profiling, quality
+from starforge.plans import analytics, climate, dimensions, fact, forecast, records, travellers, warehouse
+from starforge.session import work_dir
+from starforge.sources import code_lists, codebook, html_tables, staging
+from starforge.sources.tables import ARRIVAL_DOUBLE_COLUMNS, RAW_TABLES, read_table, table_path
 from starforge.sources.tables import arrivals as read_arrivals
-from starforge.sources.tables import read_table
+from starforge.streaming import jobs as streams
+from starforge.streaming import landing
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +197,282 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by visa category and gender."""
     return analytics.gender_by_visa(read_arrivals(spark, data_dir))
+
+
+# -- climate ------------------------------------------------------------------
+
+
+def _temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.build_temperature(read_table(spark, data_dir, "city_temperatures"))
+
+
+def country_warming_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run warming rate per country, in degrees per decade."""
+    return climate.warming_slopes(_temperature(spark, data_dir))
+
+
+def warming_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation across countries of warming rate and arrivals."""
+    return climate.warming_correlation(
+        read_arrivals(spark, data_dir),
+        dimensions.build_origin_country(_entries(spark, data_dir)),
+        _temperature(spark, data_dir),
+    )
+
+
+def warming_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names the warming correlation could not pair, by side."""
+    return climate.unmatched_country_names(
+        read_arrivals(spark, data_dir),
+        dimensions.build_origin_country(_entries(spark, data_dir)),
+        _temperature(spark, data_dir),
+    )
+
+
+def temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-month temperatures against the country's usual month."""
+    return climate.temperature_anomaly(_temperature(spark, data_dir))
+
+
+def hottest_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's three hottest recorded months."""
+    return climate.hottest_months(_temperature(spark, data_dir))
+
+
+def country_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codebook country labels paired with temperature-source country names."""
+    countries = codebook.attribute_labels(_entries(spark, data_dir), "I94CIT")
+    return climate.align_country_names(
+        countries, read_table(spark, data_dir, "city_temperatures").select(F.col("Country").alias("country"))
+    )
+
+
+# -- records ------------------------------------------------------------------
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids landed more than once: replays versus restatements."""
+    return records.repeated_records(read_arrivals(spark, data_dir))
+
+
+def _valid_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    entries = _entries(spark, data_dir)
+    ports = dimensions.build_port(entries).select(F.col("admission_port_code").alias("code"))
+    countries = dimensions.build_origin_country(entries).select(
+        F.col("origin_country_code").alias("code")
+    )
+    states = dimensions.build_states(_pages(spark, data_dir)).select(F.col("state_code").alias("code"))
+    return ports, countries, states
+
+
+def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival records failing validation, one row per reason, stored.
+
+    The quarantine table is written under a fresh folder of the shared
+    checkpoint folder and returned as stored.
+    """
+    ports, countries, states = _valid_codes(spark, data_dir)
+    _, quarantine = records.validate_records(read_arrivals(spark, data_dir), ports, countries, states)
+    path = f"{work_dir(spark, 'quarantine')}/quarantine"
+    quarantine.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def bucket_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state codes with their bucketed code (unlisted codes become 99)."""
+    return records.bucket_unknown_codes(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+
+
+def arrivals_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival record with codebook labels beside its codes."""
+    return records.decode_records(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+
+
+def approx_distinct_travellers_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct admission numbers per port."""
+    return records.approx_distinct_travellers_by_port(read_arrivals(spark, data_dir))
+
+
+def approx_age_quantiles_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated age quartiles per visa category."""
+    return records.approx_age_quantiles_by_visa(read_arrivals(spark, data_dir))
+
+
+def approx_top_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports carrying the largest shares of landed rows."""
+    return records.approx_top_ports(read_arrivals(spark, data_dir))
+
+
+def approx_distinct_flights_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct flight numbers per carrier."""
+    return records.approx_distinct_flights_by_airline(read_arrivals(spark, data_dir))
+
+
+def traveller_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids linked into travellers through shared person and admission numbers."""
+    return travellers.link_travellers(read_arrivals(spark, data_dir))
+
+
+def repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the same traveller arrives."""
+    return travellers.visit_frequency(travellers.link_travellers(read_arrivals(spark, data_dir)))
+
+
+def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's arrivals per residence country, from its monthly history."""
+    return forecast.forecast_next_month(read_arrivals(spark, data_dir))
+
+
+# -- profiles and checks ------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def profile_string_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest and longest value of every text column of every raw table."""
+    return profiling.string_length_profile(_raw_tables(spark, data_dir))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and schema of every raw table."""
+    return profiling.table_profile(_raw_tables(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of every raw table."""
+    return profiling.null_profile(_raw_tables(spark, data_dir))
+
+
+def global_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least and greatest value of every numeric arrival record column."""
+    return profiling.min_max_profile(read_arrivals(spark, data_dir), ARRIVAL_DOUBLE_COLUMNS)
+
+
+def population_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least and the most populous city."""
+    return profiling.population_extremes(read_table(spark, data_dir, "city_demographics"))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five raw arrival records."""
+    return profiling.preview(read_arrivals(spark, data_dir))
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> warehouse.RawInputs:
+    return warehouse.RawInputs(
+        arrival_records=read_arrivals(spark, data_dir),
+        city_temperatures=read_table(spark, data_dir, "city_temperatures"),
+        city_demographics=read_table(spark, data_dir, "city_demographics"),
+        airport_codes=read_table(spark, data_dir, "airport_codes"),
+        codebook_texts=read_table(spark, data_dir, "codebook_texts"),
+        code_pages=_pages(spark, data_dir),
+    )
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emptiness and NULL-key checks of all eleven tables."""
+    return quality.quality_report(warehouse.build_tables(_inputs(spark, data_dir)))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one row, per declared key."""
+    return quality.duplicate_keys(warehouse.build_tables(_inputs(spark, data_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact values missing from their dimension."""
+    tables = warehouse.build_tables(_inputs(spark, data_dir))
+    return quality.dangling_foreign_keys(tables[warehouse.FACT_TABLE], tables)
+
+
+def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NOT NULL and maximum-length violations of the built tables."""
+    return quality.column_violations(warehouse.build_tables(_inputs(spark, data_dir)))
+
+
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per source record?"""
+    inputs = _inputs(spark, data_dir)
+    tables = warehouse.build_tables(inputs)
+    return quality.row_count_match(inputs.arrival_records, tables[warehouse.FACT_TABLE])
+
+
+# -- storage ------------------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, gate and store all eleven tables; rows written per table."""
+    return warehouse.build_warehouse(
+        spark, _inputs(spark, data_dir), f"{work_dir(spark, 'warehouse')}/warehouse"
+    )
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then publish every stored table to a target location."""
+    run = work_dir(spark, "publish")
+    warehouse.build_warehouse(spark, _inputs(spark, data_dir), f"{run}/warehouse")
+    stored = warehouse.read_warehouse(spark, f"{run}/warehouse")
+    return warehouse.publish_tables(spark, stored, f"{run}/published")
+
+
+def partitioned_temperature_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """country_temperature_evolution stored by country; rows per stored country."""
+    stored = warehouse.write_partitioned_temperature(
+        spark, _temperature(spark, data_dir), f"{work_dir(spark, 'temperature')}/by_country"
+    )
+    return warehouse.rows_per_country(stored)
+
+
+def stage_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed arrival records as a typed staging table with uniform missing values."""
+    return staging.stage_arrival_records(
+        spark,
+        table_path(data_dir, "arrival_records"),
+        f"{work_dir(spark, 'staging')}/arrival_records",
+    )
+
+
+# -- streams ------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_stream(spark, table_path(data_dir, "arrival_records"))
+
+
+def stream_daily_port_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per arrival day and port from the landing stream."""
+    counts, _ = streams.daily_port_counts(
+        spark, _landing(spark, data_dir), work_dir(spark, "port_counts")
+    )
+    return counts
+
+
+def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct landed row once, from the landing stream."""
+    return streams.dedup_records(spark, _landing(spark, data_dir), work_dir(spark, "dedup"))
+
+
+def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each record id, merged from the landing stream."""
+    return streams.upsert_latest(spark, _landing(spark, data_dir), work_dir(spark, "upsert"))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows land after their arrival, per landing file."""
+    return streams.landing_lateness(read_arrivals(spark, data_dir))
+
+
+def incremental_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visa dimension extended file by file with stable ids."""
+    return streams.incremental_visa_keys(
+        spark, _landing(spark, data_dir), _entries(spark, data_dir), work_dir(spark, "visa_keys")
+    )
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily load: dimensions extended with stable ids, fact rows appended."""
+    return streams.incremental_refresh(
+        spark, _landing(spark, data_dir), _entries(spark, data_dir), work_dir(spark, "refresh")
+    )
