@@ -24,14 +24,18 @@ def latest_rows(
 ) -> DataFrame:
     """One row per ``key``: its row with the greatest ``order_by`` tuple.
 
-    Returns ``key`` plus ``columns`` (default: all other columns).  Ties keep
-    any one of the tied rows.
+    Returns ``key`` plus ``columns`` (default: all other columns).  Rows that
+    tie on ``order_by`` are decided by their values (greatest first, NULL
+    lowest), so the choice is the same on every run.
     """
     cols = [c for c in (columns or df.columns) if c != key]
+    ranked = F.struct(
+        F.struct(*order_by).alias("o"), F.struct(*[F.col(c) for c in cols]).alias("v")
+    )
     return (
         df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.struct(*order_by)).alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+        .agg(F.max(ranked).alias("_latest"))
+        .select(key, *[F.col(f"_latest.v.{c}").alias(c) for c in cols])
     )
 
 
