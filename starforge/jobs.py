@@ -394,9 +394,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per source record?"""
-    inputs = _inputs(spark, data_dir)
-    tables = warehouse.build_tables(inputs)
-    return quality.row_count_match(inputs.arrival_records, tables[warehouse.FACT_TABLE])
+    return quality.row_count_match(read_arrivals(spark, data_dir), fact_application(spark, data_dir))
 
 
 # -- storage ------------------------------------------------------------------

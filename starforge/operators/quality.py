@@ -170,32 +170,44 @@ def as_text(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
+def table_checks(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = TABLE_KEYS) -> DataFrame:
+    """``(table_name, rows, null_keys)`` per table, each table read by one aggregate."""
+    parts = [
+        df.agg(
+            F.count("*").alias("rows"), F.count_if(F.col(keys[name]).isNull()).alias("null_keys")
+        ).select(F.lit(name).alias("table_name"), "rows", "null_keys")
+        for name, df in tables.items()
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = TABLE_KEYS) -> DataFrame:
     """Two checks per table: ``not_empty`` and ``key_not_null``.
 
     Returns ``(table_name, check, violations, passed)``.  Each table is read
     once by one aggregate.
     """
-    parts = []
-    for name, df in tables.items():
-        counts = df.agg(
-            F.count("*").alias("rows"), F.count_if(F.col(keys[name]).isNull()).alias("null_keys")
-        )
-        checks = F.array(
-            F.struct(
-                F.lit("not_empty").alias("check"),
-                F.when(F.col("rows") == 0, 1).otherwise(0).cast("bigint").alias("violations"),
-            ),
-            F.struct(
-                F.lit("key_not_null").alias("check"),
-                F.col("null_keys").cast("bigint").alias("violations"),
-            ),
-        )
-        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(checks)))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("violations") == 0)
+    return report_from_checks(table_checks(tables, keys))
+
+
+def report_from_checks(checks: DataFrame) -> DataFrame:
+    """The gate's report rows from ``table_checks`` output."""
+    pairs = F.array(
+        F.struct(
+            F.lit("not_empty").alias("check"),
+            F.when(F.col("rows") == 0, 1).otherwise(0).cast("bigint").alias("violations"),
+        ),
+        F.struct(
+            F.lit("key_not_null").alias("check"),
+            F.col("null_keys").cast("bigint").alias("violations"),
+        ),
+    )
+    return checks.select("table_name", F.inline(pairs)).withColumn(
+        "passed", F.col("violations") == 0
+    )
 
 
 def enforce_quality_gate(report: DataFrame) -> list:

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.quality import enforce_quality_gate, quality_report
+from starforge.operators.quality import enforce_quality_gate, report_from_checks, table_checks
 from starforge.plans import dimensions, fact
 from starforge.sources.code_lists import DEFAULT_PAGES, CodeListPages
 from starforge.sources.codebook import current_entries
@@ -91,10 +91,21 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     _write(df, path)
-    stored = spark.read.parquet(path)
-    return stored, stored.count()
+    return spark.read.parquet(path)
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` of several tables in one job."""
+    parts = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def build_warehouse(
@@ -110,20 +121,28 @@ def build_warehouse(
     """
     root = output_dir.rstrip("/")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    staged: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
-    for name, df in build_dimensions(inputs, sources).items():
-        staged[name], rows[name] = _stage(spark, df, f"{staging}/{name}")
+    staged = {
+        name: _stage(spark, df, f"{staging}/{name}")
+        for name, df in build_dimensions(inputs, sources).items()
+    }
+    lookup_rows = {
+        r["table_name"]: r["row_count"]
+        for r in _row_counts(
+            {n: staged[n] for n in ("visa", "status_flag", "arrival_mode")}
+        ).collect()
+    }
     fact_df = fact.build_fact(
         inputs.arrival_records,
         staged["visa"],
         staged["status_flag"],
         staged["arrival_mode"],
-        dimension_rows=rows,
+        dimension_rows=lookup_rows,
     )
-    staged[FACT_TABLE], rows[FACT_TABLE] = _stage(spark, fact_df, f"{staging}/{FACT_TABLE}")
+    staged[FACT_TABLE] = _stage(spark, fact_df, f"{staging}/{FACT_TABLE}")
 
-    enforce_quality_gate(quality_report(staged))
+    checks = table_checks(staged).collect()
+    enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
+    rows = {r["table_name"]: r["rows"] for r in checks}
 
     for name in WAREHOUSE_TABLES:
         _write(staged[name], f"{root}/{name}")
@@ -149,11 +168,9 @@ def publish_tables(
     ``(table_name, row_count)`` counted from what is readable at the target.
     """
     root = target.rstrip("/")
-    counts = []
     for name, df in tables.items():
         _write(df, f"{root}/{name}")
-        counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return _row_counts({name: spark.read.parquet(f"{root}/{name}") for name in tables})
 
 
 def write_partitioned_temperature(
@@ -161,11 +178,15 @@ def write_partitioned_temperature(
 ) -> DataFrame:
     """Store country_temperature_evolution partitioned by country; read it back.
 
-    One folder per country lets readers prune by country.  The read-back
+    One folder per country lets readers prune by country.  Rows are range
+    partitioned by (country, year, month) first: a country holding a large
+    share of the rows spreads over several tasks, small countries share one,
+    so files stay few and no task holds a hot country alone.  The read-back
     uses the declared schema, so country values are never re-typed by
     partition inference.  Returns the stored table.
     """
-    temperature.repartition("country").write.mode("overwrite").partitionBy("country").parquet(path)
+    ranged = temperature.repartitionByRange("country", "year", "month")
+    ranged.write.mode("overwrite").partitionBy("country").parquet(path)
     return spark.read.schema(temperature.schema).parquet(path).select(*temperature.columns)
 
 

@@ -95,26 +95,31 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str])
 def dedup_records(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     """Run the stream; return each distinct landed row once.
 
-    The output table is partitioned by the UTC landing day.  A batch drops
+    The output table is partitioned by the UTC landing month.  A batch drops
     its own repeats, then, with an anti join against the stored rows of the
-    same landing days only, the rows already emitted; replays of a batch
-    therefore add nothing.
+    same landing months only (partition pruning), the rows already emitted;
+    replays of a batch therefore add nothing.  Rows are sorted by month within
+    each task before writing, so a task writes one file per month it holds.
     """
     root = state_dir.rstrip("/")
     out = f"{root}/rows"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.dropDuplicates().withColumn("ingest_day", utc_date("ingested_at"))
+        rows = df.dropDuplicates().withColumn(
+            "ingest_month", F.trunc(utc_date("ingested_at"), "month")
+        )
         if path_exists(spark, out):
-            days = [r[0] for r in rows.select("ingest_day").distinct().collect()]
-            stored = spark.read.parquet(out).where(F.col("ingest_day").isin(days))
+            months = [r[0] for r in rows.select("ingest_month").distinct().collect()]
+            stored = spark.read.parquet(out).where(F.col("ingest_month").isin(months))
             rows = rows.join(
                 stored,
                 _null_safe_match(rows, stored, ARRIVAL_COLUMNS)
-                & (rows["ingest_day"] == stored["ingest_day"]),
+                & (rows["ingest_month"] == stored["ingest_month"]),
                 "left_anti",
             )
-        rows.write.mode("append").partitionBy("ingest_day").parquet(out)
+        rows.sortWithinPartitions("ingest_month").write.mode("append").partitionBy(
+            "ingest_month"
+        ).parquet(out)
 
     run_available(stream, batch, f"{root}/checkpoint")
     return spark.read.parquet(out).select(*ARRIVAL_COLUMNS)
