@@ -30,7 +30,13 @@ from starforge.operators.records import latest_rows
 from starforge.plans import dimensions, fact
 from starforge.sources.codebook import attribute_labels
 from starforge.sources.tables import ARRIVAL_COLUMNS
-from starforge.streaming.landing import batch_path, path_exists, read_batches, run_available
+from starforge.streaming.landing import (
+    batch_path,
+    partition_values,
+    path_exists,
+    read_batches,
+    run_available,
+)
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -47,11 +53,18 @@ def daily_port_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Run the stream; return ``(counts, too_late)``.
 
-    ``counts`` is ``(arrival_date, port_code, arrivals)`` with distinct
-    record ids over all counted rows; ``too_late`` is ``(arrival_date,
-    port_code, late_rows)``.
+    ``counts`` is ``(arrival_date, port_code, arrivals)`` with distinct record
+    ids over all counted rows; ``too_late`` is ``(arrival_date, port_code,
+    late_rows)``.
+
+    Each batch stores its distinct ``(arrival_date, port_code, cicid)`` keys
+    under ``keys/arrival_month=<m>/batch_id=<b>``, replacing only its own
+    folders.  Counts are kept as a snapshot ``counts/upto=<batch>``; a run
+    recounts only the arrival months that newer batches touched (reading just
+    those month folders) and keeps the snapshot's rows for the other months.
     """
     root = state_dir.rstrip("/")
+    keys_root = f"{root}/keys"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.where(F.col("arrdate").isNotNull() & F.col("i94port").isNotNull()).select(
@@ -62,19 +75,45 @@ def daily_port_counts(
         ).where(F.col("arrival_date").isNotNull())
         deadline = (F.unix_date("arrival_date") + late_after_days) * F.lit(MICROS_PER_DAY)
         late = F.col("landed") > deadline
-        rows.where(~late).select("arrival_date", "port_code", "cicid").distinct().write.mode(
-            "overwrite"
-        ).parquet(batch_path(f"{root}/keys", batch_id))
+        keys = rows.where(~late).select("arrival_date", "port_code", "cicid").distinct()
+        keys.withColumn("arrival_month", F.date_format(F.trunc("arrival_date", "month"), "yyyy-MM")).withColumn(
+            "batch_id", F.lit(batch_id)
+        ).sortWithinPartitions("arrival_month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("arrival_month", "batch_id").parquet(keys_root)
         rows.where(late).groupBy("arrival_date", "port_code").agg(
             F.count("*").alias("late_rows")
         ).write.mode("overwrite").parquet(batch_path(f"{root}/late", batch_id))
 
     run_available(stream, batch, f"{root}/checkpoint")
-    keys = read_batches(spark, f"{root}/keys")
+
+    snapshots = sorted(int(v) for v in partition_values(spark, f"{root}/counts", "upto"))
+    done = snapshots[-1] if snapshots else -1
+    touched, newest = set(), done
+    for month in partition_values(spark, keys_root, "arrival_month"):
+        for b in partition_values(spark, f"{keys_root}/arrival_month={month}", "batch_id"):
+            if int(b) > done:
+                touched.add(month)
+                newest = max(newest, int(b))
+    if touched:
+        fresh = (
+            spark.read.option("basePath", keys_root)
+            .parquet(*[f"{keys_root}/arrival_month={m}" for m in sorted(touched)])
+            .groupBy("arrival_date", "port_code")
+            .agg(F.count_distinct("cicid").alias("arrivals"))
+        )
+        if snapshots:
+            kept = spark.read.parquet(f"{root}/counts/upto={done}").where(
+                ~F.date_format(F.trunc("arrival_date", "month"), "yyyy-MM").isin(sorted(touched))
+            )
+            fresh = kept.unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(f"{root}/counts/upto={newest}")
+        done = newest
+    if done < 0:
+        counts = spark.createDataFrame([], "arrival_date date, port_code string, arrivals bigint")
+    else:
+        counts = spark.read.parquet(f"{root}/counts/upto={done}")
     late = read_batches(spark, f"{root}/late")
-    counts = keys.groupBy("arrival_date", "port_code").agg(
-        F.count_distinct("cicid").alias("arrivals")
-    )
     too_late = late.groupBy("arrival_date", "port_code").agg(
         F.sum("late_rows").alias("late_rows")
     )
@@ -131,25 +170,39 @@ def dedup_records(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
 def upsert_latest(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     """Run the stream; return the current-state table, one row per record id.
 
-    Each batch upserts its latest version of every record id it carries
-    into the versions table (one folder per batch, replaced on replay); the
-    current state keeps, per record id, the version with the greatest
-    ``(ingested_at, source_file)``, so the order batches arrive in does not
-    matter.  The compacted current state is stored under ``current``.
+    Each batch upserts its latest version of every record id it carries into
+    the versions table (one folder per batch, replaced on replay).  The
+    current state is a compacted snapshot ``current/upto=<batch>``: a run
+    merges the previous snapshot with the versions of newer batches only,
+    keeping per record id the version with the greatest ``(ingested_at,
+    source_file)``.  The merge is commutative, so the order batches arrive in
+    does not change the result.
     """
     root = state_dir.rstrip("/")
+    order = ("ingested_at", "source_file")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        latest_rows(df, "cicid", ("ingested_at", "source_file")).write.mode("overwrite").parquet(
+        latest_rows(df, "cicid", order).write.mode("overwrite").parquet(
             batch_path(f"{root}/versions", batch_id)
         )
 
     run_available(stream, batch, f"{root}/checkpoint")
-    versions = read_batches(spark, f"{root}/versions").select(*ARRIVAL_COLUMNS)
-    latest_rows(versions, "cicid", ("ingested_at", "source_file")).select(
+    batches = sorted(int(v) for v in partition_values(spark, f"{root}/versions", "batch_id"))
+    snapshots = sorted(int(v) for v in partition_values(spark, f"{root}/current", "upto"))
+    done = snapshots[-1] if snapshots else -1
+    if not batches or batches[-1] <= done:
+        return spark.read.parquet(f"{root}/current/upto={done}")
+    fresh = [b for b in batches if b > done]
+    merged = spark.read.parquet(*[batch_path(f"{root}/versions", b) for b in fresh]).select(
         *ARRIVAL_COLUMNS
-    ).write.mode("overwrite").parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
+    )
+    if snapshots:
+        merged = merged.unionByName(spark.read.parquet(f"{root}/current/upto={done}"))
+    target = f"{root}/current/upto={fresh[-1]}"
+    latest_rows(merged, "cicid", order).select(*ARRIVAL_COLUMNS).write.mode("overwrite").parquet(
+        target
+    )
+    return spark.read.parquet(target)
 
 
 # -- dimensions with stable ids ---------------------------------------------------

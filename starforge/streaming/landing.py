@@ -92,3 +92,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder on its (Hadoop) file system."""
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``root``."""
+    fs, hpath = _file_system(spark, root)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]

@@ -18,7 +18,7 @@ RAW_TABLES = (
 )
 
 
-def reference_sql(package: str, name: str) -> str:
+def expected_sql(package: str, name: str) -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text()
 
 

@@ -98,6 +98,12 @@ def test_upsert_takes_latest_version_whatever_the_batch_order(spark, scratch):
     stream = landing_stream(spark, landing, max_files_per_trigger=1)
     out = {r["cicid"]: r["i94port"] for r in streams.upsert_latest(spark, stream, state).collect()}
     assert out == {1.0: "NEW", 2.0: "X"}
+    # A later landing merges into the compacted snapshot; an older version loses.
+    land(landing, "f3", [rec(2, "f3", 20, i94port="Y"), rec(1, "f3", 3, i94port="OLDER")], 3)
+    stream = landing_stream(spark, landing, max_files_per_trigger=1)
+    out = {r["cicid"]: r["i94port"] for r in streams.upsert_latest(spark, stream, state).collect()}
+    assert out == {1.0: "NEW", 2.0: "Y"}
+    assert len(os.listdir(f"{state}/current")) == 2
 
 
 def test_daily_port_counts_drop_late_rows(spark, scratch):
@@ -123,6 +129,14 @@ def test_daily_port_counts_drop_late_rows(spark, scratch):
     counts, too_late = streams.daily_port_counts(spark, stream, state)
     assert [tuple(r) for r in counts.collect()] == [(dt.date(2016, 1, 1), "P", 3)]
     assert [tuple(r) for r in too_late.collect()] == [(dt.date(2016, 1, 1), "P", 1)]
+    # A later file: a replay of cicid 1 adds nothing, a new month is counted.
+    feb = float((dt.date(2016, 2, 3) - dt.date(1960, 1, 1)).days)
+    land(landing, "f3", [rec(1, "f3", 4, i94port="P", arrdate=float(day)), rec(9, "f3", 5, i94port="Q", arrdate=feb)], 3)
+    counts, _ = streams.daily_port_counts(spark, landing_stream(spark, landing, max_files_per_trigger=1), state)
+    assert sorted(tuple(r) for r in counts.collect()) == [
+        (dt.date(2016, 1, 1), "P", 3),
+        (dt.date(2016, 2, 3), "Q", 1),
+    ]
 
 
 def test_landing_lateness(spark):
