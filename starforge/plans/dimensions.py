@@ -232,17 +232,25 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
     )
 
 
-def build_demographic(city_demographics: DataFrame) -> DataFrame:
+def build_demographic(
+    city_demographics: DataFrame, city_key: tuple[str, ...] | None = ("city", "state_code")
+) -> DataFrame:
     """demographic: city figures rolled up to one row per state code.
 
     The source repeats a city's figures on one row per race group, so each
-    city (equal ``city`` and ``state_code``) is reduced to one set of figures
-    first; sums and unweighted means over cities follow.
+    city (rows equal in ``city_key``) is reduced to one set of figures first;
+    sums and unweighted means over cities follow.  ``city_key=None`` sums the
+    rows as they are, repeats included.
     """
     measures = DEMOGRAPHIC_SUMS + DEMOGRAPHIC_MEANS
-    cities = city_demographics.groupBy("city", "state_code").agg(
-        *[F.max(F.col(m).try_cast("double")).alias(m) for m in measures]
-    )
+    if city_key is None:
+        cities = city_demographics.select(
+            "state_code", *[F.col(m).try_cast("double").alias(m) for m in measures]
+        )
+    else:
+        cities = city_demographics.groupBy(*city_key).agg(
+            *[F.max(F.col(m).try_cast("double")).alias(m) for m in measures]
+        )
     return cities.groupBy("state_code").agg(
         *[F.sum(m).try_cast("bigint").alias(m) for m in DEMOGRAPHIC_SUMS],
         *[F.avg(m).cast("float").alias(m) for m in DEMOGRAPHIC_MEANS],
@@ -253,13 +261,14 @@ def build_airports(
     airport_codes: DataFrame,
     pages: DataFrame,
     sources: CodeListPages = DEFAULT_PAGES,
-    home_country: str = HOME_COUNTRY,
+    home_country: str | None = HOME_COUNTRY,
 ) -> DataFrame:
     """world_airports: small, medium and large airports with place names.
 
     The region name comes from the home country's state list and only for
-    home-country airports; the country code is kept when the country list
-    does not have it.  Exact repeated rows appear once.
+    home-country airports (``home_country=None`` names any airport whose
+    region code matches a state code); the country code is kept when the
+    country list does not have it.  Exact repeated rows appear once.
     """
     airports = airport_codes.where(F.col("type").isin(*AIRPORT_TYPES)).distinct()
     airports = airports.withColumn("_region_code", region_suffix("iso_region"))
@@ -290,7 +299,7 @@ def build_airports(
                 F.col("state_code").alias("_state_code"), F.col("state").alias("_state_name")
             ),
             (F.col("_region_code") == F.col("_state_code"))
-            & (F.col("iso_country") == F.lit(home_country)),
+            & (F.lit(True) if home_country is None else F.col("iso_country") == F.lit(home_country)),
             "left",
         )
     )

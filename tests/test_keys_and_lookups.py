@@ -64,3 +64,58 @@ def test_latest_rows_breaks_ties_by_values(spark):
     )
     got = {r["cicid"]: r["i94bir"] for r in latest_rows(df, columns=["i94bir"]).collect()}
     assert got == {1.0: 40.0, 2.0: 5.0}
+
+
+def test_demographic_counts_each_city_once(spark):
+    from starforge.plans.dimensions import build_demographic
+
+    cols = (
+        "city string, state_code string, total_population string, male_population string, "
+        "female_population string, number_of_veterans string, foreign_born string, "
+        "median_age string, average_household_size string"
+    )
+    rows = [("X", "AA", "100", "40", "60", None, "5", "30.0", "2.5")] * 3 + [
+        ("Y", "AA", "50", "n/a", "25", None, "1", "40.0", "3.5")
+    ]
+    df = spark.createDataFrame(rows, cols)
+    got = build_demographic(df).first()
+    assert (got.total_population, got.male_population, got.number_of_veterans) == (150, 40, None)
+    assert abs(got.median_age - 35.0) < 1e-6
+    assert build_demographic(df, city_key=None).first().total_population == 350
+
+
+def test_airport_regions_only_for_the_home_country(spark):
+    from starforge.plans.dimensions import build_airports
+
+    airports = spark.createDataFrame(
+        [
+            ("A1", "small_airport", "a", "NA", "US", "US-WA", None, None, None, "1, 2", "10"),
+            ("A2", "small_airport", "b", "OC", "AU", "AU-WA", None, None, None, "3", None),
+            ("A3", "heliport", "c", "NA", "US", "US-WA", None, None, None, None, None),
+            ("A4", "large_airport", "d", "NA", "ZZ", "ZZ", None, None, None, None, None),
+            ("A1", "small_airport", "a", "NA", "US", "US-WA", None, None, None, "1, 2", "10"),
+        ],
+        "ident string, type string, name string, continent string, iso_country string, "
+        "iso_region string, municipality string, iata_code string, local_code string, "
+        "coordinates string, elevation_ft string",
+    )
+    pages = spark.createDataFrame(
+        [
+            (1, "s", "<table><tr><th>State</th><th>Alpha code</th></tr><tr><td>Washington</td><td>WA</td></tr></table>"),
+            (2, "c", "<table></table><table><tr><th>COUNTRY</th><th>ISO CODES</th></tr><tr><td>Home</td><td>US / USA</td></tr></table>"),
+            (3, "k", "<table><tr><th>Code</th><th>Continent name</th></tr><tr><td>NA</td><td>North America</td></tr></table>"),
+        ],
+        "page_id bigint, url string, html string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    from starforge.sources.code_lists import CodeListPages
+
+    src = CodeListPages(countries_url="c", states_url="s", continents_url="k")
+    got = {r.airport_id: r for r in build_airports(airports, pages, src).collect()}
+    assert set(got) == {"A1", "A2", "A4"}
+    assert (got["A1"].region, got["A1"].country, got["A1"].continent, got["A1"].airport_type) == (
+        "Washington", "Home", "North America", "small")
+    assert (got["A1"].longitude, got["A1"].latitude, got["A1"].elevation_ft) == (1.0, 2.0, 10.0)
+    assert (got["A2"].region, got["A2"].region_code, got["A2"].longitude, got["A2"].latitude) == (None, "WA", 3.0, None)
+    assert (got["A4"].country_code, got["A4"].country, got["A4"].region_code) == ("ZZ", None, "")
+    loose = {r.airport_id: r.region for r in build_airports(airports, pages, src, home_country=None).collect()}
+    assert loose["A2"] == "Washington"
