@@ -115,11 +115,8 @@ def fact_application(spark: SparkSession, data_dir: str) -> DataFrame:
     build of the same input holds.
     """
     records = read_arrivals(spark, data_dir)
-    entries = _entries(spark, data_dir)
-    visa = dimensions.build_visa(records, entries)
-    status = dimensions.build_status_flag(records)
-    mode = dimensions.build_arrival_mode(records, entries)
-    return fact.build_fact(records, visa, status, mode)
+    dims = dimensions.build_observed_dimensions(records, _entries(spark, data_dir))
+    return fact.build_fact(records, dims["visa"], dims["status_flag"], dims["arrival_mode"])
 
 
 # -- analyses -----------------------------------------------------------------

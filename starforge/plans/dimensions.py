@@ -21,6 +21,7 @@ from starforge.functions import (
     whole_number_text,
 )
 from starforge.operators.keys import assign_dense_ids
+from starforge.session import reliable_checkpoint
 from starforge.operators.lookups import decode_labels
 from starforge.sources.code_lists import (
     DEFAULT_PAGES,
@@ -102,9 +103,7 @@ ARRIVAL_MODE_KEY = ("mode_code", "airline", "flight_number")
 # -- dimensions of observed combinations ----------------------------------
 
 
-def build_visa(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFrame:
-    """visa: observed (class, post, category) tuples, category label, dense id."""
-    tuples = arrivals.select(*visa_tuple()).distinct()
+def _visa_from(tuples: DataFrame, codebook_entries: DataFrame) -> DataFrame:
     labelled = decode_labels(
         tuples, "visa_category_code", attribute_labels(codebook_entries, "I94VISA"), "visa_category"
     )
@@ -113,17 +112,13 @@ def build_visa(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFrame:
     )
 
 
-def build_status_flag(arrivals: DataFrame) -> DataFrame:
-    """status_flag: observed combinations of the four flags, dense id."""
-    tuples = arrivals.select(*status_flag_tuple()).distinct()
+def _status_flag_from(tuples: DataFrame) -> DataFrame:
     return assign_dense_ids(tuples, STATUS_FLAG_KEY, "status_flag_id").select(
         *STATUS_FLAG_KEY, "status_flag_id"
     )
 
 
-def build_arrival_mode(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFrame:
-    """arrival_mode: observed (mode, carrier, flight) tuples, mode label, dense id."""
-    tuples = arrivals.select(*arrival_mode_tuple()).distinct()
+def _arrival_mode_from(tuples: DataFrame, codebook_entries: DataFrame) -> DataFrame:
     labelled = decode_labels(
         tuples, "mode_code", attribute_labels(codebook_entries, "I94MODE"), "mode"
     )
@@ -132,6 +127,73 @@ def build_arrival_mode(arrivals: DataFrame, codebook_entries: DataFrame) -> Data
     )
 
 
+def build_visa(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFrame:
+    """visa: observed (class, post, category) tuples, category label, dense id."""
+    return _visa_from(arrivals.select(*visa_tuple()).distinct(), codebook_entries)
+
+
+def build_status_flag(arrivals: DataFrame) -> DataFrame:
+    """status_flag: observed combinations of the four flags, dense id."""
+    return _status_flag_from(arrivals.select(*status_flag_tuple()).distinct())
+
+
+def build_arrival_mode(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFrame:
+    """arrival_mode: observed (mode, carrier, flight) tuples, mode label, dense id."""
+    return _arrival_mode_from(arrivals.select(*arrival_mode_tuple()).distinct(), codebook_entries)
+
+
+def observed_members(arrivals: DataFrame) -> DataFrame:
+    """Every distinct visa, status-flag and arrival-mode tuple and date, in one pass.
+
+    Each record contributes one row per dimension (and one per date it
+    carries) in a common layout ``(dimension, c1, c2, c3, c4, date)``; a single
+    distinct aggregation, combined map-side, then reduces them.  The result
+    is small (the dimensions' size) and is checkpointed, so the four
+    dimensions built from it read the records once instead of four times.
+    """
+
+    def member(name: str, columns: list, date=None):
+        texts = [c.cast("string") for c in columns] + [F.lit(None).cast("string")] * (4 - len(columns))
+        return F.struct(
+            F.lit(name).alias("dimension"),
+            *[t.alias(f"c{i + 1}") for i, t in enumerate(texts)],
+            (date if date is not None else F.lit(None).cast("date")).alias("date"),
+        )
+
+    rows = [
+        member("visa", visa_tuple()),
+        member("status_flag", status_flag_tuple()),
+        member("arrival_mode", arrival_mode_tuple()),
+        member("date", [], strict_date("dtaddto", "MMddyyyy")),
+        member("date", [], strict_date("dtadfile", "yyyyMMdd")),
+        member("date", [], sas_date("arrdate")),
+        member("date", [], sas_date("depdate")),
+    ]
+    members = arrivals.select(F.inline(F.array(*rows))).where(
+        (F.col("dimension") != "date") | F.col("date").isNotNull()
+    )
+    return reliable_checkpoint(members.distinct())
+
+
+def build_observed_dimensions(
+    arrivals: DataFrame, codebook_entries: DataFrame
+) -> dict[str, DataFrame]:
+    """visa, status_flag, arrival_mode and date from one pass over the records."""
+    members = observed_members(arrivals)
+
+    def of(name: str, keys: tuple[str, ...]) -> DataFrame:
+        return members.where(F.col("dimension") == name).select(
+            *[F.col(f"c{i + 1}").alias(k) for i, k in enumerate(keys)]
+        )
+
+    return {
+        "visa": _visa_from(of("visa", VISA_KEY), codebook_entries),
+        "status_flag": _status_flag_from(of("status_flag", STATUS_FLAG_KEY)),
+        "arrival_mode": _arrival_mode_from(of("arrival_mode", ARRIVAL_MODE_KEY), codebook_entries),
+        "date": calendar_parts(members.where(F.col("dimension") == "date").select("date")),
+    }
+
+
 # -- dimensions from code lists -------------------------------------------
 
 

@@ -61,20 +61,24 @@ class RawInputs:
 
 
 def build_dimensions(inputs: RawInputs, sources: CodeListPages = DEFAULT_PAGES) -> dict[str, DataFrame]:
-    """The ten dimensions, lazily, by table name."""
+    """The ten dimensions by table name.
+
+    The four dimensions observed in the records (visa, status flags, arrival
+    modes, dates) come from one pass over them.
+    """
     entries = current_entries(inputs.codebook_texts)
-    records = inputs.arrival_records
+    observed = dimensions.build_observed_dimensions(inputs.arrival_records, entries)
     return {
         "country_temperature_evolution": dimensions.build_temperature(inputs.city_temperatures),
         "demographic": dimensions.build_demographic(inputs.city_demographics),
         "world_airports": dimensions.build_airports(inputs.airport_codes, inputs.code_pages, sources),
         "us_states": dimensions.build_states(inputs.code_pages, sources),
-        "visa": dimensions.build_visa(records, entries),
+        "visa": observed["visa"],
         "applicant_origin_country": dimensions.build_origin_country(entries),
-        "status_flag": dimensions.build_status_flag(records),
+        "status_flag": observed["status_flag"],
         "admission_port": dimensions.build_port(entries),
-        "arrival_mode": dimensions.build_arrival_mode(records, entries),
-        "date": dimensions.build_date(records),
+        "arrival_mode": observed["arrival_mode"],
+        "date": observed["date"],
     }
 
 

@@ -120,3 +120,16 @@ def test_uniform_missing_values(spark):
     )
     got = [tuple(r) for r in uniform_missing(df).collect()]
     assert got == [(None, None, " a ", "é"), (1.0, None, "x", None)]
+
+
+def test_one_pass_dimensions_equal_separate_builds(spark, sf001):
+    from starforge.plans import dimensions
+    from starforge.sources.codebook import current_entries
+
+    records = spark.read.parquet(f"{sf001}/arrival_records.parquet")
+    entries = current_entries(spark.read.parquet(f"{sf001}/codebook_texts.parquet"))
+    observed = dimensions.build_observed_dimensions(records, entries)
+    assert _rows(observed["visa"]) == _rows(dimensions.build_visa(records, entries))
+    assert _rows(observed["status_flag"]) == _rows(dimensions.build_status_flag(records))
+    assert _rows(observed["arrival_mode"]) == _rows(dimensions.build_arrival_mode(records, entries))
+    assert _rows(observed["date"]) == _rows(dimensions.build_date(records))
