@@ -103,26 +103,28 @@ ARRIVAL_MODE_KEY = ("mode_code", "airline", "flight_number")
 # -- dimensions of observed combinations ----------------------------------
 
 
-def _visa_from(tuples: DataFrame, codebook_entries: DataFrame) -> DataFrame:
+def _visa_from(tuples: DataFrame, codebook_entries: DataFrame, rows: int | None = None) -> DataFrame:
     labelled = decode_labels(
         tuples, "visa_category_code", attribute_labels(codebook_entries, "I94VISA"), "visa_category"
     )
-    return assign_dense_ids(labelled, VISA_KEY, "visa_id").select(
+    return assign_dense_ids(labelled, VISA_KEY, "visa_id", known_rows=rows).select(
         *VISA_KEY, "visa_category", "visa_id"
     )
 
 
-def _status_flag_from(tuples: DataFrame) -> DataFrame:
-    return assign_dense_ids(tuples, STATUS_FLAG_KEY, "status_flag_id").select(
+def _status_flag_from(tuples: DataFrame, rows: int | None = None) -> DataFrame:
+    return assign_dense_ids(tuples, STATUS_FLAG_KEY, "status_flag_id", known_rows=rows).select(
         *STATUS_FLAG_KEY, "status_flag_id"
     )
 
 
-def _arrival_mode_from(tuples: DataFrame, codebook_entries: DataFrame) -> DataFrame:
+def _arrival_mode_from(
+    tuples: DataFrame, codebook_entries: DataFrame, rows: int | None = None
+) -> DataFrame:
     labelled = decode_labels(
         tuples, "mode_code", attribute_labels(codebook_entries, "I94MODE"), "mode"
     )
-    return assign_dense_ids(labelled, ARRIVAL_MODE_KEY, "arrival_mode_id").select(
+    return assign_dense_ids(labelled, ARRIVAL_MODE_KEY, "arrival_mode_id", known_rows=rows).select(
         *ARRIVAL_MODE_KEY, "mode", "arrival_mode_id"
     )
 
@@ -178,8 +180,16 @@ def observed_members(arrivals: DataFrame) -> DataFrame:
 def build_observed_dimensions(
     arrivals: DataFrame, codebook_entries: DataFrame
 ) -> dict[str, DataFrame]:
-    """visa, status_flag, arrival_mode and date from one pass over the records."""
+    """visa, status_flag, arrival_mode and date from one pass over the records.
+
+    The stored member set also gives each dimension's exact size, so small
+    dimensions are numbered without a second distributed pass.
+    """
     members = observed_members(arrivals)
+    sizes = {
+        r["dimension"]: r["rows"]
+        for r in members.groupBy("dimension").agg(F.count("*").alias("rows")).collect()
+    }
 
     def of(name: str, keys: tuple[str, ...]) -> DataFrame:
         return members.where(F.col("dimension") == name).select(
@@ -187,9 +197,13 @@ def build_observed_dimensions(
         )
 
     return {
-        "visa": _visa_from(of("visa", VISA_KEY), codebook_entries),
-        "status_flag": _status_flag_from(of("status_flag", STATUS_FLAG_KEY)),
-        "arrival_mode": _arrival_mode_from(of("arrival_mode", ARRIVAL_MODE_KEY), codebook_entries),
+        "visa": _visa_from(of("visa", VISA_KEY), codebook_entries, sizes.get("visa", 0)),
+        "status_flag": _status_flag_from(
+            of("status_flag", STATUS_FLAG_KEY), sizes.get("status_flag", 0)
+        ),
+        "arrival_mode": _arrival_mode_from(
+            of("arrival_mode", ARRIVAL_MODE_KEY), codebook_entries, sizes.get("arrival_mode", 0)
+        ),
         "date": calendar_parts(members.where(F.col("dimension") == "date").select("date")),
     }
 

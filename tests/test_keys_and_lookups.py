@@ -119,3 +119,13 @@ def test_airport_regions_only_for_the_home_country(spark):
     assert (got["A4"].country_code, got["A4"].country, got["A4"].region_code) == ("ZZ", None, "")
     loose = {r.airport_id: r.region for r in build_airports(airports, pages, src, home_country=None).collect()}
     assert loose["A2"] == "Washington"
+
+
+def test_both_numbering_paths_agree(spark):
+    rows = [(f"k{i % 31}", None if i % 5 == 0 else str(i % 7)) for i in range(600)]
+    df = spark.createDataFrame(rows, "a string, b string").distinct()
+    n = df.count()
+    windowed = {tuple(r) for r in assign_dense_ids(df, ["a", "b"], "id", known_rows=n).collect()}
+    spread = {tuple(r) for r in assign_dense_ids(df, ["a", "b"], "id", known_rows=n, single_task_rows=0).collect()}
+    unknown = {tuple(r) for r in assign_dense_ids(df.repartition(5), ["a", "b"], "id").collect()}
+    assert windowed == spread == unknown
