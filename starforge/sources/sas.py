@@ -1,0 +1,141 @@
+"""Landed SAS record files (SAS7BDAT or XPORT) read in parallel by Spark.
+
+A Python data source gives every file its own partition; on the executor
+that reads it, pandas' SAS reader decodes the file in chunks, and each chunk
+becomes one Arrow batch in the declared schema.  Doubles that are SAS missing
+values (NaN) and blank strings become NULL; a declared column the file lacks
+is NULL, except ``source_file`` (the file's path) and ``ingested_at`` (the
+file's modification time) when the schema declares them.
+
+Executors open the paths with Python's file API, so the files must sit on a
+file system every executor mounts.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from starforge.sources.tables import ARRIVAL_RECORD_SCHEMA
+
+# Rows decoded per chunk; bounds the memory one task needs.
+CHUNK_ROWS = 100_000
+
+# Separator of the paths passed to the source in one option.
+_PATH_SEPARATOR = "\n"
+
+
+class SasFilePartition(InputPartition):
+    """One landed file."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+
+def _arrow_type(dtype: T.DataType):
+    import pyarrow as pa
+
+    if isinstance(dtype, T.DoubleType):
+        return pa.float64()
+    if isinstance(dtype, T.StringType):
+        return pa.string()
+    if isinstance(dtype, T.TimestampType):
+        return pa.timestamp("us", tz="UTC")
+    if isinstance(dtype, T.LongType):
+        return pa.int64()
+    raise TypeError(f"unsupported column type {dtype.simpleString()}")
+
+
+class SasFileReader(DataSourceReader):
+    """Reads each landed file in chunks and converts them to the schema."""
+
+    def __init__(self, schema: T.StructType, options: dict):
+        self.schema = schema
+        self.paths = [p for p in options.get("paths", "").split(_PATH_SEPARATOR) if p]
+        self.encoding = options.get("encoding", "latin-1")
+        self.chunk_rows = int(options.get("chunk_rows", CHUNK_ROWS))
+
+    def partitions(self):
+        return [SasFilePartition(p) for p in self.paths]
+
+    def read(self, partition: SasFilePartition) -> Iterator:
+        import os
+
+        import numpy as np
+        import pandas as pd
+        import pyarrow as pa
+
+        fmt = "xport" if partition.path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+        landed_at = pd.Timestamp(os.path.getmtime(partition.path), unit="s", tz="UTC")
+        fields = self.schema.fields
+        arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
+        reader = pd.read_sas(
+            partition.path, format=fmt, encoding=self.encoding, chunksize=self.chunk_rows
+        )
+        with reader:
+            for chunk in reader:
+                chunk.columns = [str(c).lower() for c in chunk.columns]
+                n = len(chunk)
+                arrays = []
+                for f in fields:
+                    name = f.name.lower()
+                    if name in chunk.columns:
+                        values = chunk[name]
+                        if isinstance(f.dataType, T.StringType):
+                            text = values.astype(object).where(values.notna(), None)
+                            text = text.map(lambda v: None if v is None or str(v).strip() == "" else str(v))
+                            arrays.append(pa.array(text.tolist(), type=pa.string()))
+                        elif isinstance(f.dataType, T.TimestampType):
+                            arrays.append(pa.array(pd.to_datetime(values, utc=True), type=_arrow_type(f.dataType)))
+                        else:
+                            nums = pd.to_numeric(values, errors="coerce").astype("float64")
+                            arr = pa.array(nums.to_numpy(), mask=np.isnan(nums.to_numpy()), type=pa.float64())
+                            arrays.append(arr if isinstance(f.dataType, T.DoubleType) else arr.cast(_arrow_type(f.dataType)))
+                    elif f.name == "source_file":
+                        arrays.append(pa.array([partition.path] * n, type=pa.string()))
+                    elif f.name == "ingested_at":
+                        arrays.append(pa.array([landed_at] * n, type=_arrow_type(f.dataType)))
+                    else:
+                        arrays.append(pa.nulls(n, type=_arrow_type(f.dataType)))
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+
+class SasFiles(DataSource):
+    """Spark data source ``sasfiles``: landed SAS files, one partition each."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sasfiles"
+
+    def schema(self):
+        return ARRIVAL_RECORD_SCHEMA
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return SasFileReader(schema, self.options)
+
+
+def read_sas_files(
+    spark: SparkSession,
+    paths: Iterable[str],
+    schema: T.StructType = ARRIVAL_RECORD_SCHEMA,
+    encoding: str = "latin-1",
+) -> DataFrame:
+    """Landed SAS files as one DataFrame with ``schema``, read in parallel.
+
+    The reader's code travels with the job, so executors need pandas and
+    pyarrow but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(SasFiles)
+    return (
+        spark.read.format(SasFiles.name())
+        .schema(schema)
+        .option("paths", _PATH_SEPARATOR.join(paths))
+        .option("encoding", encoding)
+        .load()
+    )

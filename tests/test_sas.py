@@ -1,0 +1,125 @@
+"""Landed SAS files read through the Spark data source.
+
+The tests write small SAS transport (XPORT) files of invented records; the
+same reader path decodes SAS7BDAT files.  Records are kept longer than one
+80-byte card, as real arrival records are: for shorter records the transport
+format cannot tell trailing blanks from padding.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+import struct
+
+import pandas as pd
+
+from starforge.sources.sas import read_sas_files
+
+_STAMP = "09JAN16:10:00:00"
+
+
+def _card(text: str) -> bytes:
+    assert len(text) == 80, len(text)
+    return text.encode("ascii")
+
+
+def _ibm_double(x) -> bytes:
+    """A number in IBM 360 eight-byte floating point; None and NaN are SAS missing."""
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return b"." + b"\x00" * 7
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(float(x))
+    exponent = 0
+    while x >= 1:
+        x /= 16
+        exponent += 1
+    while x < 1 / 16:
+        x *= 16
+        exponent -= 1
+    mantissa = int(round(x * (1 << 56)))
+    if mantissa >= 1 << 56:
+        mantissa >>= 4
+        exponent += 1
+    return bytes([sign | (exponent + 64)]) + mantissa.to_bytes(7, "big")
+
+
+def write_xport(path: str, columns: list[tuple[str, str, int]], rows: list[tuple]) -> None:
+    """Write ``rows`` as a one-member XPORT file; columns are (name, 'num'|'char', length)."""
+    out = [
+        _card("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000  "),
+        _card("SAS     SAS     SASLIB  9.4     X64_7PRO" + " " * 24 + _STAMP),
+        _card(_STAMP + " " * 64),
+        _card("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140  "),
+        _card("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000  "),
+        _card("SAS     ARRIVALSSASDATA 9.4     X64_7PRO" + " " * 24 + _STAMP),
+        _card(_STAMP + " " * 16 + " " * 40 + " " * 8),
+        _card(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}" + "0" * 20 + "  "),
+    ]
+    names, position = b"", 0
+    for i, (name, kind, length) in enumerate(columns):
+        names += struct.pack(
+            ">hhhh8s40s8shhh2s8shhl52s",
+            1 if kind == "num" else 2, 0, length, i + 1, name.ljust(8).encode(), b" " * 40,
+            b" " * 8, 0, 0, 0, b"\x00\x00", b" " * 8, 0, 0, position, b"\x00" * 52,
+        )
+        position += length
+    names += b" " * (-len(names) % 80)
+    out.append(names)
+    out.append(_card("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000  "))
+    data = b""
+    for row in rows:
+        for (name, kind, length), value in zip(columns, row):
+            if kind == "num":
+                data += _ibm_double(value)
+            else:
+                data += (value or "").encode("latin-1").ljust(length)[:length]
+    data += b" " * (-len(data) % 80)
+    out.append(data)
+    with open(path, "wb") as f:
+        f.write(b"".join(out))
+
+
+COLUMNS = [
+    ("CICID", "num", 8),
+    ("I94PORT", "char", 3),
+    ("ARRDATE", "num", 8),
+    ("I94BIR", "num", 8),
+    ("ADMNUM", "num", 8),
+    ("DTADDTO", "char", 8),
+    ("GENDER", "char", 1),
+    ("VISATYPE", "char", 40),
+]
+
+
+def test_xport_writer_reads_back_with_pandas(scratch):
+    path = os.path.join(scratch, "a.xpt")
+    write_xport(path, COLUMNS, [(1.0, "ABC", 20545.0, 33.5, 55000069335.0, "D/S", "F", "WT")])
+    df = pd.read_sas(path, format="xport", encoding="latin-1")
+    assert df.iloc[0].tolist() == [1.0, "ABC", 20545.0, 33.5, 55000069335.0, "D/S", "F", "WT"]
+
+
+def test_landed_sas_files_read_in_parallel(spark, scratch):
+    # Invented arrival records across two landed files, with missing values.
+    first = os.path.join(scratch, "arr_w001.xpt")
+    second = os.path.join(scratch, "arr_w002.xpt")
+    write_xport(first, COLUMNS, [
+        (1.0, "ABC", 20545.0, 33.0, 55000069335.0, "12319999", "M", "B2"),
+        (2.0, "XXX", None, float("nan"), None, "   ", "", ""),
+    ])
+    write_xport(second, COLUMNS, [(3.0, "ZZ1", 20546.0, -1.0, 1.5, "D/S", "X", "WT")] * 3)
+    os.utime(first, (1_450_000_000, 1_450_000_000))
+    df = read_sas_files(spark, [first, second])
+    assert df.rdd.getNumPartitions() == 2
+    rows = sorted(df.collect(), key=lambda r: r.cicid)
+    assert len(rows) == 5
+    one, two = rows[0], rows[1]
+    assert (one.i94port, one.arrdate, one.i94bir, one.admnum, one.dtaddto, one.gender) == (
+        "ABC", 20545.0, 33.0, 55000069335.0, "12319999", "M")
+    assert (two.arrdate, two.i94bir, two.admnum, two.dtaddto, two.gender) == (None, None, None, None, None)
+    assert one.source_file == first and rows[-1].source_file == second
+    assert one.ingested_at.year == 2015
+    assert one.i94yr is None and one.visatype == "B2" and two.visatype is None
+    assert df.where("i94port = 'ZZ1'").count() == 3
