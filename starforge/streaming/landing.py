@@ -46,9 +46,22 @@ def run_available(
     checkpoint_location: str,
     name: str | None = None,
 ) -> None:
-    """Process everything available now through ``batch_fn``, then stop."""
+    """Process everything available now through ``batch_fn``, then stop.
+
+    Each micro-batch is persisted while ``batch_fn`` runs, because batch
+    functions write several outputs from it; losing the cached copy only
+    means reading the batch's files again.
+    """
+
+    def persisted(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            batch_fn(df, batch_id)
+        finally:
+            df.unpersist()
+
     writer = (
-        stream.writeStream.foreachBatch(batch_fn)
+        stream.writeStream.foreachBatch(persisted)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
     )
