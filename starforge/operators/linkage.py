@@ -14,6 +14,11 @@ held by a third of all records costs one partial minimum per partition, not
 one task holding the group.  Rounds repeat until no label changes; each
 round's labels are checkpointed reliably, which keeps the plan short and the
 job restartable after executor loss.
+
+Identifiers held by a single node link nothing, so they are dropped first
+(one partial count per identifier); only nodes that share an identifier take
+part in the rounds, and every other node is its own component.  Most
+travellers arrive once, so the rounds work on a small part of the records.
 """
 
 from __future__ import annotations
@@ -38,12 +43,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     edges = edges.select("node", "link").where(
         F.col("node").isNotNull() & F.col("link").isNotNull()
     ).distinct()
-    edges = reliable_checkpoint(edges)
+    shared = edges.groupBy("link").agg(F.count("*").alias("_nodes")).where(F.col("_nodes") > 1)
+    linked = reliable_checkpoint(edges.join(shared.select("link"), "link", "left_semi"))
     all_nodes = edges.select("node")
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
+    all_nodes = all_nodes.distinct()
+    labels = propagate_min_labels(linked)
+    return all_nodes.join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def propagate_min_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``edges(node, link)`` by min-label rounds."""
     labels = reliable_checkpoint(
-        all_nodes.distinct().select("node", F.col("node").alias("component"))
+        edges.select("node").distinct().select("node", F.col("node").alias("component"))
     )
 
     for _ in range(MAX_ROUNDS):
