@@ -238,7 +238,7 @@ def extend_dimension(
         max_id = 0
         new = tuples
     order = [F.col("first_file").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in key]
-    return assign_dense_ids(new, order, id_col, start=max_id + 1)
+    return assign_dense_ids(new, order, id_col, start=max_id + 1, known_rows=new.count())
 
 
 def _batch_tuples(df: DataFrame, columns: list[Column], key: Sequence[str]) -> DataFrame:
