@@ -379,9 +379,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact values missing from their dimension."""
-    tables = warehouse.build_tables(_inputs(spark, data_dir))
-    return quality.dangling_foreign_keys(tables[warehouse.FACT_TABLE], tables)
+    """Fact values missing from their dimension.
+
+    Only the fact and the seven dimensions its foreign keys point to are built.
+    """
+    records = read_arrivals(spark, data_dir)
+    entries = _entries(spark, data_dir)
+    targets = dimensions.build_observed_dimensions(records, entries)
+    targets["admission_port"] = dimensions.build_port(entries)
+    targets["applicant_origin_country"] = dimensions.build_origin_country(entries)
+    targets["us_states"] = dimensions.build_states(_pages(spark, data_dir))
+    fact_rows = fact.build_fact(
+        records, targets["visa"], targets["status_flag"], targets["arrival_mode"]
+    )
+    return quality.dangling_foreign_keys(fact_rows, targets)
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
