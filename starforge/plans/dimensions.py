@@ -296,8 +296,14 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
             "average_temperature_uncertainty"
         ),
     )
+    # Country-months are few (countries times months since 1743), so counting
+    # them usually allows numbering in one window.
     return assign_dense_ids(
-        monthly, ("country", "year", "month"), "temperature_id", id_type="bigint"
+        monthly,
+        ("country", "year", "month"),
+        "temperature_id",
+        id_type="bigint",
+        known_rows=monthly.count(),
     ).select(
         "country",
         "year",
