@@ -52,7 +52,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<cicid:double,i94port:string,airline:string>" in plan
 
 
-def test_record_scans_read_only_needed_columns(spark, sf0001):
-    plan = _plan(jobs.port_busiest_day(spark, sf0001))
-    assert "ReadSchema: struct<cicid:double,i94port:string,arrdate:double>" in plan
-    assert "Window" not in plan
+@pytest.mark.parametrize("name", ["port_busiest_day", "airline_share_by_port"])
+def test_both_distinct_counts_from_one_scan(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "Expand" in final
