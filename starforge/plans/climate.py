@@ -51,19 +51,16 @@ def warming_slopes(temperature: DataFrame) -> DataFrame:
 
 
 def temperature_anomaly(temperature: DataFrame) -> DataFrame:
-    """Each country-month's departure from the country's mean for that calendar month."""
-    rows = _measured(temperature).select("country", "year", "month", "average_temperature")
-    baseline = rows.groupBy("country", "month").agg(
-        F.avg("average_temperature").alias("baseline")
-    )
-    return rows.join(baseline, ["country", "month"]).select(
-        "country",
-        "year",
-        "month",
-        "average_temperature",
-        "baseline",
-        (F.col("average_temperature") - F.col("baseline")).alias("anomaly"),
+    """Each country-month's departure from the country's mean for that calendar month.
+
+    The baseline is a window per (country, calendar month), which spans the
+    years of one country's month only.
+    """
+    baseline = F.avg("average_temperature").over(Window.partitionBy("country", "month"))
+    rows = _measured(temperature).select(
+        "country", "year", "month", "average_temperature", baseline.alias("baseline")
     )
+    return rows.withColumn("anomaly", F.col("average_temperature") - F.col("baseline"))
 
 
 def hottest_months(temperature: DataFrame, n: int = 3) -> DataFrame:
