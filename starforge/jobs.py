@@ -57,59 +57,59 @@ def continent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """country_temperature_evolution."""
+    """country_temperature_evolution: mean monthly temperature per country, with a dense id."""
     return dimensions.build_temperature(read_table(spark, data_dir, "city_temperatures"))
 
 
 def dim_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """demographic."""
+    """demographic: city population figures rolled up to one row per state."""
     return dimensions.build_demographic(read_table(spark, data_dir, "city_demographics"))
 
 
 def dim_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """world_airports."""
+    """world_airports: small, medium and large airports with place names and position."""
     return dimensions.build_airports(
         read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir)
     )
 
 
 def dim_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """us_states."""
+    """us_states: state names and two-letter codes from the stored states page."""
     return dimensions.build_states(_pages(spark, data_dir))
 
 
 def dim_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """visa."""
+    """visa: observed (class, post, category) tuples with category label and dense id."""
     return dimensions.build_visa(read_arrivals(spark, data_dir), _entries(spark, data_dir))
 
 
 def dim_origin_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """applicant_origin_country."""
+    """applicant_origin_country: valid country codes of the current codebook."""
     return dimensions.build_origin_country(_entries(spark, data_dir))
 
 
 def dim_status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """status_flag."""
+    """status_flag: observed combinations of the four record flags, with a dense id."""
     return dimensions.build_status_flag(read_arrivals(spark, data_dir))
 
 
 def dim_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """admission_port."""
+    """admission_port: valid port codes of the current codebook and their labels."""
     return dimensions.build_port(_entries(spark, data_dir))
 
 
 def dim_arrival_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """arrival_mode."""
+    """arrival_mode: observed (mode, carrier, flight) tuples with mode label and dense id."""
     return dimensions.build_arrival_mode(read_arrivals(spark, data_dir), _entries(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """date."""
+    """date: every date the records carry, with seven calendar parts."""
     return dimensions.build_date(read_arrivals(spark, data_dir))
 
 
 def fact_application(spark: SparkSession, data_dir: str) -> DataFrame:
-    """immigrant_application, with ids from freshly built dimensions.
+    """immigrant_application: one typed row per record with its dimension ids.
 
     The dimension ids depend only on the input, so they equal those a stored
     build of the same input holds.
