@@ -32,3 +32,36 @@ def test_round_trip_of_a_raw_table(spark, sf001, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
     write_parquet(back, f"{scratch}/demo_parquet")
     assert spark.read.parquet(f"{scratch}/demo_parquet").count() == table.count()
+
+
+def test_staging_reads_landed_files_with_the_declared_schema(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starforge.sources.staging import stage_arrival_records
+    from starforge.sources.tables import ARRIVAL_COLUMNS
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    ts = pa.array([dt.datetime(2016, 1, 2, tzinfo=dt.timezone.utc)] * 2, type=pa.timestamp("us", tz="UTC"))
+    # One file lacks most record columns and carries an extra one.
+    pq.write_table(
+        pa.table({"cicid": [1.0, 2.0], "i94port": ["AB ", "\t"], "extra": [1, 2], "source_file": ["a", "a"], "ingested_at": ts}),
+        os.path.join(landing, "a.parquet"),
+    )
+    pq.write_table(
+        pa.table({"cicid": [3.0, float("nan")], "gender": ["", "F"], "source_file": ["b", "b"], "ingested_at": ts}),
+        os.path.join(landing, "b.parquet"),
+    )
+    staged = stage_arrival_records(spark, landing, os.path.join(scratch, "staged"))
+    assert tuple(staged.columns) == ARRIVAL_COLUMNS
+    rows = sorted(staged.collect(), key=lambda r: (r.source_file, r.cicid is None, r.cicid or 0))
+    assert [(r.cicid, r.i94port, r.gender) for r in rows] == [
+        (1.0, "AB ", None),
+        (2.0, None, None),
+        (3.0, None, None),
+        (None, None, "F"),
+    ]
+    assert all(r.i94yr is None for r in rows)
