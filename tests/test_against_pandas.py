@@ -182,3 +182,55 @@ def test_warming_correlation_matches_numpy(spark, data_root):
         assert math.isclose(row.correlation, np.corrcoef(x, y)[0, 1], rel_tol=1e-9)
     else:
         assert row.correlation is None
+
+
+def _sorted_tuples(frame, columns):
+    tuples = {tuple(None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in row) for row in frame[columns].itertuples(index=False)}
+    return sorted(tuples, key=lambda t: tuple((v is not None, v if v is not None else "") for v in t))
+
+
+def test_dense_dimension_ids_against_pandas(spark, sf001, records):
+    visa = records.assign(code=records.i94visa.map(_whole))
+    want = _sorted_tuples(visa, ["visatype", "visapost", "code"])
+    got = jobs.dim_visa(spark, sf001).orderBy("visa_id").collect()
+    assert [(r.visa_type, r.visa_issuer, r.visa_category_code) for r in got] == want
+    assert [r.visa_id for r in got] == list(range(1, len(want) + 1))
+    labels = {"1": "Business", "2": "Pleasure", "3": "Student"}
+    assert all(r.visa_category == (labels.get(r.visa_category_code, r.visa_category_code)) for r in got)
+    modes = records.assign(code=records.i94mode.map(_whole))
+    want = _sorted_tuples(modes, ["code", "airline", "fltno"])
+    got = jobs.dim_arrival_mode(spark, sf001).orderBy("arrival_mode_id").collect()
+    assert [(r.mode_code, r.airline, r.flight_number) for r in got] == want
+
+
+def test_fact_columns_against_pandas(spark, sf001, records):
+    fact = jobs.fact_application(spark, sf001).toPandas()
+    assert len(fact) == len(records)
+    assert sorted(fact.file_id) == sorted(records.cicid.astype("int64"))
+    digits = records.insnum.dropna()
+    digits = digits[digits.str.fullmatch(r"[0-9]+")]
+    assert sorted(fact.ins_number.dropna().astype("int64")) == sorted(digits.astype("int64"))
+    import datetime as dt
+    import re
+
+    def mdy(text):
+        if not isinstance(text, str) or not re.fullmatch(r"[0-9]{8}", text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%m%d%Y").date()
+        except ValueError:
+            return None
+
+    limits = records.dtaddto.map(mdy)
+    assert sorted(fact.limit_date.dropna()) == sorted(limits.dropna())
+    assert fact[["visa_id", "status_flag_id", "arrival_mode_id"]].notna().all().all()
+
+
+def test_arrivals_by_port_month_against_pandas(spark, sf001, records):
+    ports = jobs.dim_port(spark, sf001).toPandas()
+    labels = dict(zip(ports.admission_port_code, ports.admission_port))
+    dated = records.dropna(subset=["arrdate", "i94port"])
+    month = (pd.Timestamp("1960-01-01") + pd.to_timedelta(dated.arrdate.apply(math.floor), unit="D")).dt.to_period("M").dt.to_timestamp().dt.date
+    want = dated.assign(month=month).groupby(["i94port", "month"]).cicid.nunique()
+    got = {(r.port_code, r.month): (r.port, r.arrivals) for r in jobs.arrivals_by_port_month(spark, sf001).collect()}
+    assert got == {(p, m): (labels.get(p), n) for (p, m), n in want.items()}
