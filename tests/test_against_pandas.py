@@ -234,3 +234,33 @@ def test_arrivals_by_port_month_against_pandas(spark, sf001, records):
     want = dated.assign(month=month).groupby(["i94port", "month"]).cicid.nunique()
     got = {(r.port_code, r.month): (r.port, r.arrivals) for r in jobs.arrivals_by_port_month(spark, sf001).collect()}
     assert got == {(p, m): (labels.get(p), n) for (p, m), n in want.items()}
+
+
+def test_calendar_against_python(spark, sf001, records):
+    import datetime as dt
+    import re
+
+    def strict(text, fmt):
+        if not isinstance(text, str) or not re.fullmatch(r"[0-9]{8}", text):
+            return None
+        try:
+            return dt.datetime.strptime(text, fmt).date()
+        except ValueError:
+            return None
+
+    def day(value):
+        if value is None or math.isnan(value):
+            return None
+        return dt.date(1960, 1, 1) + dt.timedelta(days=math.floor(value))
+
+    want = set()
+    for col, fn in (("dtaddto", lambda v: strict(v, "%m%d%Y")), ("dtadfile", lambda v: strict(v, "%Y%m%d")),
+                    ("arrdate", day), ("depdate", day)):
+        want |= {d for d in records[col].map(fn) if d is not None}
+    got = jobs.dim_date(spark, sf001).collect()
+    assert {r.date for r in got} == want
+    for r in got:
+        iso = r.date.isocalendar()
+        assert (r.year, r.month, r.day_of_month, r.week_of_year) == (r.date.year, r.date.month, r.date.day, iso[1])
+        assert r.day_of_week == r.date.isoweekday() % 7 + 1
+        assert r.quarter == (r.date.month - 1) // 3 + 1 and r.day_of_year == r.date.timetuple().tm_yday

@@ -97,3 +97,56 @@ def test_real_codebook_blocks(spark, sf001):
     labels = _pairs(entries)
     assert labels[("I94VISA", "2")] == "Pleasure"
     assert labels[("I94ADDR", "99")] == "All Other Codes"
+
+
+def _python_entries(codebook_id, text):
+    """The codebook rules applied line by line in plain Python."""
+    import re
+
+    lines = re.sub(r"\r(?=\n|$)", "", text).split("\n")
+    blocks, current = [], []
+    for line in lines:
+        if line == "":
+            if current:
+                blocks.append(current)
+            current = []
+        else:
+            current.append(line)
+    if current:
+        blocks.append(current)
+
+    def side(s):
+        if "'" in s:
+            m = re.search(r"'((?:[^']|'')*)'", s)
+            return (m.group(1) if m else "").replace("''", "'").strip(" \t")
+        s = s.replace("\t", "")
+        s = re.sub(r";\s*$", "", s)
+        return s.strip(" ")
+
+    out = {}
+    for block in blocks:
+        m = re.match(r"^\s*/\*(.*?) - ", block[0])
+        attrs = [a.strip().upper() for a in re.split(r"[&,]", m.group(1))] if m else []
+        attrs = [a for a in attrs if a]
+        for line in block:
+            m = re.match(r"(?s)^((?:[^'=]|'[^']*')*)=(.*)$", line)
+            if not m:
+                continue
+            code, label = side(m.group(1)), side(m.group(2))
+            for a in attrs:
+                out[(codebook_id, a, code)] = label
+    return out
+
+
+def test_extractor_matches_a_line_by_line_parser(spark, sf001, data_root):
+    import os
+
+    for folder in (sf001, os.path.join(data_root, "odd")):
+        if not os.path.isdir(folder):
+            continue
+        books = spark.read.parquet(f"{folder}/codebook_texts.parquet")
+        want = {}
+        for r in books.collect():
+            want.update(_python_entries(r.codebook_id, r.text))
+        got = {(r.codebook_id, r.attribute, r.code): r.label for r in extract_codebook_entries(books).collect()}
+        assert got == want
