@@ -53,3 +53,57 @@ def test_code_lists_from_latest_fetch(spark):
     ]
     assert [tuple(r) for r in home_states(pages, src).collect()] == [("Wenae Province", "GB")]
     assert [tuple(r) for r in continent_codes(pages, src).collect()] == [("NA", "North America")]
+
+
+def _python_tables(html):
+    """Tables, rows and cell texts found by the standard library's HTML parser."""
+    import re
+    from html.parser import HTMLParser
+
+    class Collector(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.tables, self.row, self.cell, self.hidden = [], None, None, 0
+
+        def handle_starttag(self, tag, attrs):
+            if tag in ("script", "style"):
+                self.hidden += 1
+            elif self.hidden:
+                return
+            elif tag == "table":
+                self.tables.append([])
+            elif tag == "tr" and self.tables:
+                self.row = []
+            elif tag in ("td", "th") and self.row is not None:
+                self.cell = []
+
+        def handle_endtag(self, tag):
+            if tag in ("script", "style"):
+                self.hidden -= 1
+            elif self.hidden:
+                return
+            elif tag in ("td", "th") and self.cell is not None:
+                self.row.append(re.sub(r"\s+", " ", "".join(self.cell)).strip())
+                self.cell = None
+            elif tag == "tr" and self.row is not None:
+                self.tables[-1].append(self.row)
+                self.row = None
+
+        def handle_data(self, data):
+            if not self.hidden and self.cell is not None:
+                self.cell.append(data)
+
+    parser = Collector()
+    parser.feed(html)
+    return parser.tables
+
+
+def test_extractor_matches_the_standard_html_parser(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/code_pages.parquet")
+    want = {}
+    for r in pages.collect():
+        for t, rows in enumerate(_python_tables(r.html)):
+            for i, cells in enumerate(rows):
+                want[(r.page_id, t, i)] = cells
+    got = {(r.page_id, r.table_no, r.row_no): list(r.cells) for r in extract_html_tables(pages).collect()}
+    assert got == want
