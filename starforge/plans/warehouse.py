@@ -11,7 +11,8 @@
    staged too.
 3. The quality gate runs over all eleven staged tables; if any check fails
    the run stops and no published table has been touched.
-4. Each staged table replaces ``<output>/<table>`` whole, dimensions first.
+4. Each staged table replaces ``<output>/<table>`` whole, dimensions first,
+   and the run's staging folder is removed.
 
 Ids depend only on the input, so a rerun over the same input writes identical
 tables, and a rerun after a stop simply rebuilds everything.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.quality import enforce_quality_gate, report_from_checks, table_checks
 from starforge.plans import dimensions, fact
+from starforge.session import remove_run_folder
 from starforge.sources.code_lists import DEFAULT_PAGES, CodeListPages
 from starforge.sources.codebook import current_entries
 
@@ -150,6 +152,9 @@ def build_warehouse(
 
     for name in WAREHOUSE_TABLES:
         _write(staged[name], f"{root}/{name}")
+    # The staging folder was made by this run under a fresh name; once every
+    # table is published it is no longer needed.  A failed run keeps it.
+    remove_run_folder(spark, staging)
     return spark.createDataFrame(
         [(name, rows[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint"
     )

@@ -48,3 +48,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder the calling job created earlier in the same run.
+
+    Only for a job's own scratch output (such as a staging folder with a
+    fresh unique name); never for a path that came from a caller.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

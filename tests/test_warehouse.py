@@ -36,6 +36,7 @@ def test_rerun_writes_identical_tables(spark, sf0001, scratch):
     a, b = warehouse.read_warehouse(spark, f"{scratch}/a"), warehouse.read_warehouse(spark, f"{scratch}/b")
     for name in warehouse.WAREHOUSE_TABLES:
         assert _rows(a[name]) == _rows(b[name]), name
+    assert os.listdir(f"{scratch}/a/_staging") == []
     fact = a["immigrant_application"]
     assert fact.where(F.col("visa_id").isNull() | F.col("status_flag_id").isNull() | F.col("arrival_mode_id").isNull()).count() == 0
 
