@@ -163,6 +163,13 @@ def overstay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.overstay_report(read_arrivals(spark, data_dir))
 
 
+def overstay_by_origin_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overstays per residence country, with the country name and overstay rate."""
+    return analytics.overstay_by_origin_country(
+        read_arrivals(spark, data_dir), dimensions.build_origin_country(_entries(spark, data_dir))
+    )
+
+
 def airline_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's share of arrivals at each port."""
     return analytics.airline_share_by_port(read_arrivals(spark, data_dir))

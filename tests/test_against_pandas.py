@@ -264,3 +264,36 @@ def test_calendar_against_python(spark, sf001, records):
         assert (r.year, r.month, r.day_of_month, r.week_of_year) == (r.date.year, r.date.month, r.date.day, iso[1])
         assert r.day_of_week == r.date.isoweekday() % 7 + 1
         assert r.quarter == (r.date.month - 1) // 3 + 1 and r.day_of_year == r.date.timetuple().tm_yday
+
+
+def test_overstay_by_origin_country(spark, sf001, records):
+    import datetime as dt
+    import re
+
+    def mdy(text):
+        if not isinstance(text, str) or not re.fullmatch(r"[0-9]{8}", text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%m%d%Y").date()
+        except ValueError:
+            return None
+
+    def day(value):
+        return None if value is None or math.isnan(value) else dt.date(1960, 1, 1) + dt.timedelta(days=math.floor(value))
+
+    latest = records.sort_values(["cicid", "ingested_at"]).groupby("cicid").tail(1)
+    assert latest.cicid.is_unique
+    want = {}
+    for r in latest.itertuples():
+        code = _whole(r.i94res)
+        limit, dep = mdy(r.dtaddto), day(r.depdate)
+        t, w, late, still = want.get(code, (0, 0, 0, 0))
+        want[code] = (
+            t + 1,
+            w + (limit is not None),
+            late + (limit is not None and dep is not None and dep > limit),
+            still + (limit is not None and dep is None and limit < dt.date(2017, 4, 30)),
+        )
+    got = {r.country_code: (r.travellers, r.with_limit, r.departed_late, r.open_past_limit)
+           for r in jobs.overstay_by_origin_country(spark, sf001).collect()}
+    assert got == want
