@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain pandas recomputations."""
+"""Jobs without expected SQL, checked against plain pandas recomputations."""
 
 from __future__ import annotations
 
