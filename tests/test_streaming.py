@@ -146,3 +146,42 @@ def test_landing_lateness(spark):
         "source_file string, ingested_at timestamp, arrdate double",
     )
     assert [tuple(r) for r in streams.landing_lateness(df).collect()] == [("f", 2, 1, 8)]
+
+
+def test_restart_after_a_failed_batch_applies_nothing_twice(spark, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    day = float((dt.date(2016, 1, 1) - dt.date(1960, 1, 1)).days)
+    for i in range(4):
+        land(landing, f"f{i}", [rec(10 * i + j, f"f{i}", 2 + i, i94port="P", arrdate=day) for j in range(3)], i)
+
+    clean, _ = streams.daily_port_counts(
+        spark, landing_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/clean"
+    )
+    expected = sorted(tuple(r) for r in clean.collect())
+
+    # The third batch fails once, after the first two were committed.
+    real = streams.sas_date
+    calls = {"n": 0}
+
+    def failing(c):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped for the test")
+        return real(c)
+
+    monkeypatch.setattr(streams, "sas_date", failing)
+    state = f"{scratch}/restarted"
+    try:
+        streams.daily_port_counts(spark, landing_stream(spark, landing, max_files_per_trigger=1), state)
+    except Exception:
+        pass
+    monkeypatch.setattr(streams, "sas_date", real)
+    counts, _ = streams.daily_port_counts(
+        spark, landing_stream(spark, landing, max_files_per_trigger=1), state
+    )
+    assert sorted(tuple(r) for r in counts.collect()) == expected == [(dt.date(2016, 1, 1), "P", 12)]
+    batches = sorted(
+        b for m in os.listdir(f"{state}/keys") if m.startswith("arrival_month=")
+        for b in os.listdir(f"{state}/keys/{m}") if b.startswith("batch_id=")
+    )
+    assert batches == [f"batch_id={i}" for i in range(4)]
