@@ -185,3 +185,21 @@ def test_restart_after_a_failed_batch_applies_nothing_twice(spark, scratch, monk
         for b in os.listdir(f"{state}/keys/{m}") if b.startswith("batch_id=")
     )
     assert batches == [f"batch_id={i}" for i in range(4)]
+
+
+def test_replayed_batches_add_nothing(spark, scratch):
+    landing = f"{scratch}/landing"
+    a = rec(1, "f1", 1, i94port="AAA")
+    land(landing, "f1", [a, a, rec(2, "f1", 1)], 1)
+    land(landing, "f2", [rec(3, "f2", 2), rec(1, "f2", 3, i94port="BBB")], 2)
+    for job, state in ((streams.dedup_records, f"{scratch}/dedup"), (streams.upsert_latest, f"{scratch}/upsert")):
+        first = sorted(map(tuple, job(spark, landing_stream(spark, landing, max_files_per_trigger=1), state).collect()))
+        # Forget that the last batch was committed: the restart replays it.
+        commits = f"{state}/checkpoint/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{commits}/{name}"):
+                os.remove(f"{commits}/{name}")
+        again = sorted(map(tuple, job(spark, landing_stream(spark, landing, max_files_per_trigger=1), state).collect()))
+        assert again == first
+    assert len(first) == 3
