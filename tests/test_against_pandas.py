@@ -297,3 +297,38 @@ def test_overstay_by_origin_country(spark, sf001, records):
     got = {r.country_code: (r.travellers, r.with_limit, r.departed_late, r.open_past_limit)
            for r in jobs.overstay_by_origin_country(spark, sf001).collect()}
     assert got == want
+
+
+def test_airports_against_pandas(spark, sf001):
+    raw = _pdf(sf001, "airport_codes")
+    kept = raw[raw["type"].isin(["small_airport", "medium_airport", "large_airport"])].drop_duplicates()
+    countries = jobs.country_codes(spark, sf001).toPandas().groupby("country_code").country.min().to_dict()
+    continents = jobs.continent_codes(spark, sf001).toPandas().groupby("continent_code").continent.min().to_dict()
+    states = jobs.dim_states(spark, sf001).toPandas().groupby("state_code").state.min().to_dict()
+
+    def coordinate(text, i):
+        if not isinstance(text, str):
+            return None
+        parts = text.split(", ")
+        try:
+            return float(np.float32(parts[i])) if i < len(parts) else None
+        except ValueError:
+            return None
+
+    want = {}
+    for r in kept.itertuples():
+        region = r.iso_region.split("-", 1)[1] if "-" in r.iso_region else ""
+        want[r.ident] = (
+            r.type.split("_")[0],
+            region,
+            states.get(region) if r.iso_country == "US" else None,
+            countries.get(r.iso_country),
+            continents.get(r.continent),
+            coordinate(r.coordinates, 1),
+            coordinate(r.coordinates, 0),
+        )
+    got = {
+        r.airport_id: (r.airport_type, r.region_code, r.region, r.country, r.continent, r.latitude, r.longitude)
+        for r in jobs.dim_airports(spark, sf001).collect()
+    }
+    assert got == want
