@@ -332,3 +332,25 @@ def test_airports_against_pandas(spark, sf001):
         for r in jobs.dim_airports(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_temperature_dimension_against_pandas(spark, data_root):
+    folder = f"{data_root}/odd"
+    raw = _pdf(folder, "city_temperatures")
+    complete = raw.dropna(subset=["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude"])
+    day = pd.to_datetime(complete.dt, format="%Y-%m-%d", errors="coerce")
+    frame = complete.assign(
+        year=day.dt.year, month=day.dt.month,
+        t=pd.to_numeric(complete.AverageTemperature, errors="coerce"),
+        u=pd.to_numeric(complete.AverageTemperatureUncertainty, errors="coerce"),
+    )
+    want = frame.groupby(["Country", "year", "month"]).agg(t=("t", "mean"), u=("u", "mean"))
+    got = jobs.dim_temperature(spark, folder).toPandas()
+    assert len(got) == len(want) and got.temperature_id.is_unique
+    merged = got.merge(want.reset_index(), left_on=["country", "year", "month"], right_on=["Country", "year", "month"])
+    assert len(merged) == len(want)
+    assert np.allclose(merged.average_temperature.astype(float), merged.t, equal_nan=True)
+    assert np.allclose(merged.average_temperature_uncertainty.astype(float), merged.u, equal_nan=True)
+    ordered = got.sort_values("temperature_id")
+    assert list(ordered.temperature_id) == list(range(1, len(got) + 1))
+    assert list(zip(ordered.country, ordered.year, ordered.month)) == sorted(zip(ordered.country, ordered.year, ordered.month))
