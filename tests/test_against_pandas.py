@@ -15,6 +15,11 @@ def _pdf(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def _current_codebook_id(data_dir):
+    books = _pdf(data_dir, "codebook_texts")
+    return int(books.sort_values("revised_on").codebook_id.iloc[-1])
+
+
 def _whole(x):
     return None if x is None or (isinstance(x, float) and math.isnan(x)) else str(int(x))
 
@@ -47,7 +52,7 @@ def test_arrivals_by_origin_country(spark, sf001, records):
 def test_bucket_unknown_codes(spark, sf001, records):
     listed = set(
         jobs.codebook_extract(spark, sf001)
-        .where("attribute = 'I94ADDR' and codebook_id = 9000002")
+        .where(f"attribute = 'I94ADDR' and codebook_id = {_current_codebook_id(sf001)}")
         .toPandas()["code"]
     )
     counts = records.i94addr.value_counts(dropna=False)
@@ -354,3 +359,31 @@ def test_temperature_dimension_against_pandas(spark, data_root):
     ordered = got.sort_values("temperature_id")
     assert list(ordered.temperature_id) == list(range(1, len(got) + 1))
     assert list(zip(ordered.country, ordered.year, ordered.month)) == sorted(zip(ordered.country, ordered.year, ordered.month))
+
+
+def test_airports_per_state_and_decoded_labels(spark, sf001, records):
+    airports = jobs.dim_airports(spark, sf001).toPandas()
+    home = airports[airports.country_code == "US"]
+    want = home.groupby(["region_code", "airport_type"], dropna=False).airport_id.nunique().to_dict()
+    got = {(r.region_code, r.airport_type): r.airports for r in jobs.airports_per_state(spark, sf001).collect()}
+    assert got == want
+
+    entries = jobs.codebook_extract(spark, sf001).where(f"codebook_id = {_current_codebook_id(sf001)}").toPandas()
+    labels = {a: dict(zip(g.code, g.label)) for a, g in entries.groupby("attribute")}
+
+    def label(attribute, code):
+        return None if code is None else labels[attribute].get(code, code)
+
+    decoded = jobs.arrivals_decoded(spark, sf001).toPandas()
+    for col, (code_col, attribute) in {
+        "birth_country": ("birth_country_code", "I94CIT"),
+        "residence_country": ("residence_country_code", "I94CIT"),
+        "port": ("port_code", "I94PORT"),
+        "mode": ("mode_code", "I94MODE"),
+        "visa_category": ("visa_category_code", "I94VISA"),
+        "state": ("state_code", "I94ADDR"),
+    }.items():
+        codes = decoded[code_col].where(decoded[code_col].notna(), None)
+        expected = [label(attribute, c) for c in codes]
+        assert list(decoded[col].where(decoded[col].notna(), None)) == expected, col
+    assert sorted(decoded.birth_country_code.dropna()) == sorted(records.i94cit.dropna().map(_whole))
