@@ -59,3 +59,11 @@ def test_both_distinct_counts_from_one_scan(spark, sf0001, name):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
     assert "Expand" in final
+
+
+def test_trend_walks_months_without_join_or_window(spark, sf0001):
+    df = jobs.arrival_trend(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "Join" not in final and "Window" not in final
