@@ -203,3 +203,19 @@ def test_replayed_batches_add_nothing(spark, scratch):
         again = sorted(map(tuple, job(spark, landing_stream(spark, landing, max_files_per_trigger=1), state).collect()))
         assert again == first
     assert len(first) == 3
+
+
+def test_visa_keys_do_not_depend_on_how_files_are_batched(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(landing, "f1", [rec(1, "f1", 1, visatype="WT", i94visa=2.0), rec(2, "f1", 1, visatype="ZZ", i94visa=None)], 1)
+    land(landing, "f2", [rec(3, "f2", 2, visatype="AA", i94visa=1.0), rec(4, "f2", 2, visatype="WT", i94visa=2.0)], 2)
+    land(landing, "f3", [rec(5, "f3", 3, visatype=None, visapost="X", i94visa=3.0), rec(6, "f3", 3, visatype="AB", i94visa=2.0)], 3)
+    one_per_batch = streams.incremental_visa_keys(
+        spark, landing_stream(spark, landing, max_files_per_trigger=1), entries(spark), f"{scratch}/a"
+    )
+    all_at_once = streams.incremental_visa_keys(
+        spark, landing_stream(spark, landing), entries(spark), f"{scratch}/b"
+    )
+    assert sorted(map(tuple, one_per_batch.collect()), key=repr) == sorted(map(tuple, all_at_once.collect()), key=repr)
+    ids = {(r.visa_type, r.visa_issuer): r.visa_id for r in all_at_once.collect()}
+    assert ids == {("WT", None): 1, ("ZZ", None): 2, ("AA", None): 3, (None, "X"): 4, ("AB", None): 5}
