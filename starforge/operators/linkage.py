@@ -35,7 +35,7 @@ def salted_lookup(df: DataFrame, key: str, by: str, lookup: DataFrame, value: st
     spread = lookup.select(
         F.col("key").alias(key),
         F.col("value").alias(value),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("bigint").alias("_salt"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_salt"),
     )
     return df.withColumn("_salt", salt).join(spread, [key, "_salt"]).drop("_salt")
 
