@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import packing, simhash
+from starforge.llm import mixing, packing, quality, secrets, simhash, topk
 from starforge.sources.tables import read_table
 
 
@@ -18,3 +18,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, over fingerprints of 3-word shingles."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix by source weights takes of every document."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    return quality.score_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: counts, a digest of their places, and the places."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+    place = lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"])
+    return found.withColumn("spans", F.array_join(F.transform("spans", place), ","))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    whole = vectors.select("vec_id", topk.whole_numbers("embedding", 64).alias("vector"))
+    return topk.top_k(whole.where(F.col("vec_id") % 20 == 0), whole, k=20)
