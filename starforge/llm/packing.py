@@ -16,11 +16,13 @@ the partition number, so a task that runs again gives the same ids.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -33,35 +35,41 @@ PIECES = (
 
 # Tokens of one packing block, and words whose ids a task keeps at a time.
 BLOCK_TOKENS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """Text to token ids (little-endian unsigned 32-bit) by the tokenizer file ``path``.
 
-    For tokenizers that drop the white space between words: each distinct word
-    is then encoded once, and the ids of a text are those of its words.
+    For tokenizers that first keep the matches of a pattern and drop white
+    space, so that the ids of a text are those of its words.  Each distinct word
+    is split once, and each distinct match goes through the vocabulary once.
     """
+    import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    # Added tokens may hold anything, and pattern engines disagree on which control
+    # characters are white space: texts with either take the tokenizer's own path.
+    added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    unusual = regex.compile("|".join([r"[\x00-\x08\x0e-\x1f\x7f]", *added])).search
     normalize = tokenizer.normalizer.normalize_str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    model = tokenizer.model
+    printable = "".join(map(chr, range(33, 127)))
+    lowers = normalize(printable) == printable.lower()
+    steps = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+    matches = regex.compile(steps[0]["pattern"]["Regex"]).findall
 
     class Pieces(dict):
-        def __missing__(self, piece: str) -> list[int]:
-            self[piece] = ids = [t.id for t in model.tokenize(piece)]
-            return ids
+        def __missing__(self, piece: str) -> bytes:
+            coded = [piece] if piece.isascii() else [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+            self[piece] = out = _uint32([t.id for p in coded for t in tokenizer.model.tokenize(p)])
+            return out
 
     class Words(dict):
         def __missing__(self, word: str) -> bytes:
-            if any(s in word for s in special):
-                ids = tokenizer.encode(word, add_special_tokens=False).ids
-            else:
-                ids = [i for piece, _ in split(normalize(word)) for i in pieces[piece]]
-            self[word] = out = np.array(ids, "<u4").tobytes()
+            plain = word.lower() if lowers and word.isascii() else normalize(word)
+            self[word] = out = b"".join([pieces[p] for p in matches(plain)])
             return out
 
     pieces, words = Pieces(), Words()
@@ -70,11 +78,17 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         if len(words) > CACHED_WORDS:
             words.clear()
             pieces.clear()
+        if unusual(text):
+            return _uint32(tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(words.__getitem__, text.split(" ")))
 
     return encode
 
 
+def _uint32(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pack_lengths(lengths: list[int], window: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
     """Windows for documents of the given token counts: ``(size, [(document, start, length)])``.
 
@@ -145,7 +159,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        encode, end = word_encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = word_encoder(path), _uint32([end_id])
         base = TaskContext.get().partitionId() << 33
         ids, coded, held, windows_out, steps_out = [], [], 0, 0, 0
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import mixing, packing, quality, secrets, simhash, topk
+from starforge.llm import licenses, merkle, mixing, packing, quality, secrets, simhash, topk
 from starforge.sources.tables import read_table
 
 
@@ -44,3 +44,13 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     whole = vectors.select("vec_id", topk.whole_numbers("embedding", 64).alias("vector"))
     return topk.top_k(whole.where(F.col("vec_id") % 20 == 0), whole, k=20)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license references of every document."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, its edited copy and their likeness."""
+    return merkle.edit_from_next(read_table(spark, data_dir, "documents"))
