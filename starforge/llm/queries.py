@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import licenses, merkle, mixing, packing, quality, secrets, simhash, topk
+from starforge.llm import licenses, lines, merkle, mixing, packing, quality, secrets, simhash, topk
 from starforge.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, its edited copy and their likeness."""
     return merkle.edit_from_next(read_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    return lines.remove_repeated_lines(read_table(spark, data_dir, "documents")).drop("text")
