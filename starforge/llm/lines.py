@@ -100,7 +100,12 @@ def _may_match(a: str, b: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc, line)``: the lines that repeat an earlier one, by document key and line number from 0."""
+    """``(doc, line)``: the lines of ``docs(doc_id, text)`` that repeat an earlier one.
+
+    Lines are in order of ``doc_id`` and their number, from 0.  ``doc`` is a hash of id
+    and text, so rows that repeat both are one document and keep the same lines.
+    Lines with fewer than ``LEAST_WORDS`` different words stay; NULL texts have none.
+    """
     texts = _texts(docs)
     lines = line_sets(texts, word_counts(texts))
     prefix = F.size("words") - F.ceil(SIMILARITY * F.size("words") - 1e-9).cast("int") + 1
@@ -138,22 +143,20 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(doc_id, text).alias("doc"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` as ``(doc_id, text, n_lines, removed)``, without lines that repeat earlier ones.
+def without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` with its own columns, less the lines ``gone(doc, line)`` of its texts."""
+    numbers = gone.groupBy("doc").agg(F.collect_set("line").alias("numbers"))
+    key = F.xxhash64(docs["doc_id"].cast("bigint"), F.coalesce(docs["text"].cast("string"), F.lit("")))
+    numbered = F.transform(F.split(docs["text"], "\n"), lambda x, i: F.when(~F.array_contains(numbers["numbers"], i), x))
+    text = F.when(numbers["doc"].isNull(), docs["text"]).otherwise(F.array_join(numbered, "\n"))
+    return docs.join(numbers, key == numbers["doc"], "left").select(
+        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns]
+    )
 
-    Lines are in order of ``doc_id`` and place.  ``removed`` lists the numbers of the
-    removed lines, from 0.  Lines with fewer than ``LEAST_WORDS`` different words
-    stay.  Rows that repeat both id and text are one document and keep the same
-    lines.  NULL texts stay NULL.
-    """
+
+def removed_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_lines, removed)`` of every row: its removed lines' numbers, from 0, in order."""
     gone = repeated_lines(docs).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    rows = _texts(docs).select("doc_id", "doc", F.size(F.split("text", "\n")).alias("n_lines"))
     none = F.array().cast("array<int>")
-    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    lines = F.split("text", "\n")
-    kept = F.filter(F.transform(lines, lambda x, i: F.when(~F.array_contains("removed", i), x)), lambda x: x.isNotNull())
-    return (
-        docs.select("doc_id", "text", key.alias("doc"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"))
-        .join(gone, "doc", "left")
-        .withColumn("removed", F.coalesce("removed", none))
-        .select("doc_id", F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), "n_lines", "removed")
-    )
+    return rows.join(gone, "doc", "left").select("doc_id", "n_lines", F.coalesce("removed", none).alias("removed"))

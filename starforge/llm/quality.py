@@ -77,7 +77,7 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """``(doc_id, vector)``: each text's mean word vector, its length, and adjacent words' likeness."""
+    """``(doc_id, text_hash, vector)``: each text's mean word vector, its length, and adjacent words' likeness."""
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,11 +93,11 @@ def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                     words += np.bincount(text, minlength=len(batch))
             mean = total / np.maximum(words, 1)[:, None]
             mean = np.hstack([mean, np.linalg.norm(mean[:, :-1], axis=1)[:, None]]).astype(np.float32)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "vector": list(mean)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "vector": list(mean)})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        pool, "doc_id bigint, vector array<float>"
-    )
+    return docs.select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")
+    ).mapInPandas(pool, "doc_id bigint, text_hash bigint, vector array<float>")
 
 
 class Network:
@@ -153,7 +153,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, text_hash, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
 
     ``labels(doc_id, quality)`` marks good documents with 1.  Labels of held-out
     ids are never used.  Ids with contradicting or NULL labels are left out of
@@ -187,10 +187,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
             out = np.full(len(batch), 0.5)
             if network and len(batch):
                 out = network.probability(np.stack(batch["vector"]).astype(float))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": out})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "score": out})
 
-    return pooled.mapInPandas(score, "doc_id bigint, score double").select(
+    return pooled.mapInPandas(score, "doc_id bigint, text_hash bigint, score double").select(
         "doc_id",
+        "text_hash",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),

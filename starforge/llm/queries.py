@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import licenses, lines, merkle, mixing, packing, quality, secrets, simhash, topk
+from starforge.llm import licenses, likelihood, lines, merkle, mixing, packing, quality, secrets, simhash, topk
 from starforge.sources.tables import read_table
 
 
@@ -58,4 +58,9 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
-    return lines.remove_repeated_lines(read_table(spark, data_dir, "documents")).drop("text")
+    return lines.removed_lines(read_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the words of every document follow from their neighbours."""
+    return likelihood.score_texts(read_table(spark, data_dir, "documents"))

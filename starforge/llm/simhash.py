@@ -56,18 +56,19 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``docs(doc_id, text)``, as a signed long."""
+    """``(doc_id, text_hash, fingerprint)`` of every row of ``docs(doc_id, text)``, as signed longs."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(t or "", shingle_words) for t in batch["text"]]
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.uint64).view(np.int64)}
+                {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                 "fingerprint": np.array(prints, np.uint64).view(np.int64)}
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        hashed, "doc_id bigint, fingerprint bigint"
-    )
+    return docs.select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")
+    ).mapInPandas(hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ def linked_groups(points: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarra
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, fingerprint, component_id, text_hash)`` for every row of ``docs(doc_id, text)``.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked, and
     ``component_id`` is the least ``doc_id`` reachable over links.  ``fingerprint``
@@ -187,5 +188,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     least = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     classes = reliable_checkpoint(named.join(least, "group").select("fingerprint", "component_id"))
     return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
