@@ -50,6 +50,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the shared checkpoint folder and read from there.
+
+    Cuts lineage as ``reliable_checkpoint`` does, takes less space, and lets the
+    planner see how large the table is.
+    """
+    folder = work_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder the calling job created earlier in the same run.
 
