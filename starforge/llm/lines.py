@@ -24,10 +24,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import reliable_checkpoint
+from starforge.session import written_table
 
 SIMILARITY = 0.8
 
@@ -39,12 +39,9 @@ _BUCKETS = 1 << 16
 
 
 def _words(line: Column) -> Column:
-    """Hashes of the different words of a line, in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), F.lit(0)), lambda w: F.xxhash64(w)))
-
-
-def _place() -> Column:
-    return F.struct("doc_id", "doc", "line")
+    """Hashes of the different words of a line, which spaces separate, in lower case."""
+    words = F.array_remove(F.split(F.lower(line), " "), "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def word_counts(texts: DataFrame) -> bytes:
@@ -76,17 +73,18 @@ def line_sets(texts: DataFrame, counts: bytes) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``late`` places of ``pairs(early, late)`` whose lines' word sets are similar enough."""
-    pairs = reliable_checkpoint(pairs.distinct())
-    places = pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct()
-    lines = reliable_checkpoint(
-        places.select("place", "place.doc", "place.line")
-        .join(texts.select("doc", "text"), "doc")
-        .select("place", _words(F.element_at(F.split("text", "\n"), F.col("line") + 1)).alias("words"))
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The set keys ``late`` of ``pairs(early, late)`` whose word sets are similar enough."""
+    pairs = written_table(pairs.distinct())
+    keys = pairs.select(F.explode(F.array("early", "late")).alias("set_key")).distinct()
+    places = written_table(sets.join(keys, "set_key").select("set_key", "first.doc", "first.line"))
+    words = written_table(
+        texts.join(places, "doc")
+        .select("set_key", _words(F.element_at(F.split("text", "\n"), F.col("line") + 1)).alias("words"))
+        .dropDuplicates(["set_key"])
     )
-    both = pairs.join(lines.select(F.col("place").alias("early"), F.col("words").alias("a")), "early").join(
-        lines.select(F.col("place").alias("late"), F.col("words").alias("b")), "late"
+    both = pairs.join(words.select(F.col("set_key").alias("early"), F.col("words").alias("a")), "early").join(
+        words.select(F.col("set_key").alias("late"), F.col("words").alias("b")), "late"
     )
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("late").distinct()
@@ -108,34 +106,36 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = _texts(docs)
     lines = line_sets(texts, word_counts(texts))
+    place = F.struct("doc_id", "line", "doc")
+    sets = written_table(lines.groupBy("set_key").agg(F.min(place).alias("first")))
+    # The first words of each set; all but one of its lines' copies add nothing to them.
     prefix = F.size("words") - F.ceil(SIMILARITY * F.size("words") - 1e-9).cast("int") + 1
-    sets = reliable_checkpoint(
-        lines.select("set_key", _place().alias("place"), F.size("words").alias("n"), F.slice("words", F.lit(1), prefix).alias("prefix"))
+    entries = (
+        lines.select("set_key", "doc_id", "line", F.size("words").alias("n"), F.slice("words", F.lit(1), prefix).alias("prefix"))
         .groupBy("set_key")
-        .agg(F.min("place").alias("place"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-    )
-    entries = sets.select(F.posexplode("prefix").alias("at", "word"), "place", "n")
-    shared = entries.groupBy("word").count().where(F.col("count") > 1).select("word")
-    index = reliable_checkpoint(
-        entries.join(shared, "word").select("word", F.struct("place", "n", "at").alias("own"))
+        .agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("own"))
+        .select("set_key", "own.doc_id", "own.line", "own.n", F.posexplode("own.prefix").alias("at", "word"))
+        .select("word", F.struct("doc_id", "line", "set_key", "n", "at").alias("own"))
     )
-    first = index.groupBy("word").agg(F.min("own").alias("first"))
-    pair = lambda early: (F.col(f"{early}.place").alias("early"), F.col("own.place").alias("late"))
-    to_first = index.join(first, "word").where(
-        (F.col("first.place") < F.col("own.place")) & _may_match("first", "own")
+    by_word = Window.partitionBy("word")
+    index = written_table(
+        entries.withColumn("first", F.min("own").over(by_word))
+        .withColumn("sets", F.count("*").over(by_word))
+        .where(F.col("sets") > 1)
+        .drop("sets")
     )
-    settled = reliable_checkpoint(_similar(to_first.select(*pair("first")), texts))
-    open_sets = index.join(settled, F.col("own.place") == F.col("late"), "left_anti")
-    to_others = open_sets.join(index.withColumnRenamed("own", "other"), "word").where(
-        (F.col("other.place") < F.col("own.place")) & _may_match("other", "own")
-    )
-    gone = settled.union(_similar(to_others.select(*pair("other")), texts)).distinct()
-    copies = lines.select("doc", "line", "set_key", _place().alias("own")).join(sets.select("set_key", "place"), "set_key")
-    return (
-        copies.join(gone.withColumn("gone", F.lit(True)), F.col("place") == F.col("late"), "left")
-        .where((F.col("own") != F.col("place")) | F.col("gone"))
-        .select("doc", "line")
+    pair = lambda early: (F.col(f"{early}.set_key").alias("early"), F.col("own.set_key").alias("late"))
+    to_first = index.where((F.col("first") < F.col("own")) & _may_match("first", "own"))
+    settled = written_table(_similar(to_first.select(*pair("first")), sets, texts))
+    unsettled = index.drop("first").join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
+    others = index.where(F.col("first") < F.col("own")).select("word", F.col("own").alias("other"))
+    to_others = unsettled.join(others, "word").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
+    gone = settled.union(_similar(to_others.select(*pair("other")), sets, texts)).distinct()
+    known = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
+        "set_key", "first", F.col("late").isNotNull().alias("gone")
     )
+    copies = lines.select("doc", "line", "set_key", place.alias("own")).join(known, "set_key")
+    return copies.where((F.col("own") != F.col("first")) | F.col("gone")).select("doc", "line")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
