@@ -1,18 +1,18 @@
 """Line deduplication with an exact set-similarity join.
 
-A line is the set of its words.  Two sets with a Jaccard similarity of at least
-``SIMILARITY`` must share a word among the rarest few of each, so only those, the
-prefix, are joined:
-
-* words are ordered by rarity, from word counts over the whole corpus;
-* lines with the same set of words are one node, known by its first place;
-* a shared prefix word makes two sets candidates if their sizes, and what can
-  still be shared behind that word, allow the similarity (length and
+A line is the set of its tokens, its runs of ``TOKEN_WORDS`` words.  Two sets with a
+Jaccard similarity of at least ``SIMILARITY`` must share a token among the rarest few
+of each, so only those, the prefix, are joined:
+
+* tokens are ordered by rarity, from counts over the whole corpus;
+* lines with the same set of tokens are one node, known by its first place;
+* a shared prefix token makes two sets candidates if their sizes, and what can
+  still be shared behind that token, allow the similarity (length and
   positional filters);
-* candidates are verified on the words of their lines.
+* candidates are verified on the tokens of their lines.
 
 Copies of one line in thousands of variants would give a quadratic number of
-candidates.  So each word's sets are first compared with the earliest of them
+candidates.  So each token's sets are first compared with the earliest of them
 only, which settles nearly all lines of such a group; only sets that it does not
 settle are compared with all earlier ones.  No candidate is dropped: a line goes
 exactly if any earlier line is similar enough.
@@ -23,6 +23,7 @@ All steps are Spark expressions.
 from __future__ import annotations
 
 import math
+import statistics
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,67 +32,79 @@ from starforge.session import written_table
 
 SIMILARITY = 0.8
 
-# Lines with fewer different words say too little to be copies.
-LEAST_WORDS = 5
+# Words of a token; lines with fewer say too little to be copies.
+TOKEN_WORDS = 5
 
-# Words are counted in this many hash buckets, so the counts' size is fixed.
+# Tokens are counted in this many hash buckets, so the counts' size is fixed.
 _BUCKETS = 1 << 16
 
 
-def _words(line: Column) -> Column:
-    """Hashes of the different words of a line, which spaces separate, in lower case."""
-    words = F.array_remove(F.split(F.lower(line), " "), "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``tokens``, the hashes of the different tokens of ``text``, instead of it.
+
+    Spaces separate words, and case does not count.
+    """
+    words = F.transform(F.array_remove(F.split(F.lower("text"), " "), ""), lambda w: F.xxhash64(w))
+    run = lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, TOKEN_WORDS)])
+    runs = F.slice(F.transform("words", run), F.lit(1), F.greatest(F.size("words") - TOKEN_WORDS + 1, F.lit(0)))
+    # An expression that isn't deterministic is not copied into those that use it: split once, not for each token.
+    once = F.when(F.monotonically_increasing_id() >= 0, words)
+    enough = lines.withColumn("words", once).where(F.size("words") >= TOKEN_WORDS)
+    return enough.withColumn("tokens", F.array_distinct(runs)).drop("text", "words")
+
+
+def token_lines(texts: DataFrame) -> DataFrame:
+    """``(doc_id, doc, line, tokens)`` of the lines with enough words, numbered from 0."""
+    return with_tokens(texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "text")))
 
 
-def word_counts(texts: DataFrame) -> bytes:
-    """How many lines hold a word of each hash bucket, on a logarithmic scale up to 127."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+def token_counts(lines: DataFrame) -> bytes:
+    """How frequent each hash bucket's tokens are: 0 for a usual bucket, then by eighths of an octave up to 127.
+
+    A bucket holds many rare tokens, so only what stands out from most buckets is a
+    frequent one.
+    """
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counts = dict(tokens.groupBy(F.pmod("token", F.lit(_BUCKETS))).count().collect())
+    usual = 2 * statistics.median(counts.values()) if len(counts) == _BUCKETS else 1
     out = bytearray(_BUCKETS)
-    for bucket, n in words.groupBy(F.pmod("word", F.lit(_BUCKETS))).count().collect():
-        out[bucket] = min(int(8 * math.log2(n)), 127)
+    for bucket, n in counts.items():
+        out[bucket] = min(max(int(8 * math.log2(n / usual)), 0), 127)
     return bytes(out)
 
 
-def line_sets(texts: DataFrame, counts: bytes) -> DataFrame:
-    """``(doc_id, doc, line, words, set_key)`` of the lines with enough words, rarest words first.
+def line_sets(lines: DataFrame, counts: bytes) -> DataFrame:
+    """``lines`` with ``tokens`` in order of rarity, the same order in all lines, and ``set_key``.
 
-    A word is a long, its count above 56 bits of its hash: the natural order is that
-    of rarity, the same in all lines.
+    A token is then a long, its frequency above 56 bits of its hash.
     """
 
-    def ranked(word: Column) -> Column:
-        count = F.ascii(F.substring(F.lit(counts), F.pmod(word, F.lit(_BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(count.cast("bigint"), 56).bitwiseOR(word.bitwiseAND((1 << 56) - 1))
+    def ranked(token: Column) -> Column:
+        bucket = F.pmod(token, F.lit(_BUCKETS)).cast("int")
+        count = F.ascii(F.substring(F.lit(counts), bucket + 1, F.lit(1)).cast("string")).cast("bigint")
+        return F.shiftleft(count, 56).bitwiseOR(token.bitwiseAND((1 << 56) - 1))
 
-    lines = texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return (
-        lines.select("doc_id", "doc", "line", _words(F.col("text")).alias("words"))
-        .where(F.size("words") >= LEAST_WORDS)
-        .select("doc_id", "doc", "line", F.sort_array(F.transform("words", ranked)).alias("words"))
-        .withColumn("set_key", F.xxhash64("words"))
+    return lines.withColumn("tokens", F.sort_array(F.transform("tokens", ranked))).withColumn(
+        "set_key", F.xxhash64("tokens")
     )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The set keys ``late`` of ``pairs(early, late)`` whose word sets are similar enough."""
+    """The set keys ``late`` of ``pairs(early, late)`` whose sets are similar enough."""
     pairs = written_table(pairs.distinct())
     keys = pairs.select(F.explode(F.array("early", "late")).alias("set_key")).distinct()
     places = written_table(sets.join(keys, "set_key").select("set_key", "first.doc", "first.line"))
-    words = written_table(
-        texts.join(places, "doc")
-        .select("set_key", _words(F.element_at(F.split("text", "\n"), F.col("line") + 1)).alias("words"))
-        .dropDuplicates(["set_key"])
-    )
-    both = pairs.join(words.select(F.col("set_key").alias("early"), F.col("words").alias("a")), "early").join(
-        words.select(F.col("set_key").alias("late"), F.col("words").alias("b")), "late"
+    lines = texts.join(places, "doc").select("set_key", F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
+    known = written_table(with_tokens(lines).dropDuplicates(["set_key"]))
+    both = pairs.join(known.select(F.col("set_key").alias("early"), F.col("tokens").alias("a")), "early").join(
+        known.select(F.col("set_key").alias("late"), F.col("tokens").alias("b")), "late"
     )
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("late").distinct()
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Length and positional filters for two sets that share a prefix word."""
+    """Length and positional filters for two sets that share a prefix token."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
     return rest >= SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-9
@@ -102,25 +115,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are in order of ``doc_id`` and their number, from 0.  ``doc`` is a hash of id
     and text, so rows that repeat both are one document and keep the same lines.
-    Lines with fewer than ``LEAST_WORDS`` different words stay; NULL texts have none.
+    Lines with fewer than ``TOKEN_WORDS`` words stay; NULL texts have none.
     """
     texts = _texts(docs)
-    lines = line_sets(texts, word_counts(texts))
+    lines = token_lines(texts)
+    lines = line_sets(lines, token_counts(lines))
     place = F.struct("doc_id", "line", "doc")
     sets = written_table(lines.groupBy("set_key").agg(F.min(place).alias("first")))
-    # The first words of each set; all but one of its lines' copies add nothing to them.
-    prefix = F.size("words") - F.ceil(SIMILARITY * F.size("words") - 1e-9).cast("int") + 1
+    # The rarest tokens of each set, from the first of its lines.
+    prefix = F.size("tokens") - F.ceil(SIMILARITY * F.size("tokens") - 1e-9).cast("int") + 1
     entries = (
-        lines.select("set_key", "doc_id", "line", F.size("words").alias("n"), F.slice("words", F.lit(1), prefix).alias("prefix"))
+        lines.select("set_key", "doc_id", "line", F.size("tokens").alias("n"), F.slice("tokens", F.lit(1), prefix).alias("prefix"))
         .groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("own"))
-        .select("set_key", "own.doc_id", "own.line", "own.n", F.posexplode("own.prefix").alias("at", "word"))
-        .select("word", F.struct("doc_id", "line", "set_key", "n", "at").alias("own"))
+        .select("set_key", "own.doc_id", "own.line", "own.n", F.posexplode("own.prefix").alias("at", "token"))
+        .select("token", F.struct("doc_id", "line", "set_key", "n", "at").alias("own"))
     )
-    by_word = Window.partitionBy("word")
+    by_token = Window.partitionBy("token")
     index = written_table(
-        entries.withColumn("first", F.min("own").over(by_word))
-        .withColumn("sets", F.count("*").over(by_word))
+        entries.withColumn("first", F.min("own").over(by_token))
+        .withColumn("sets", F.count("*").over(by_token))
         .where(F.col("sets") > 1)
         .drop("sets")
     )
@@ -128,8 +142,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     to_first = index.where((F.col("first") < F.col("own")) & _may_match("first", "own"))
     settled = written_table(_similar(to_first.select(*pair("first")), sets, texts))
     unsettled = index.drop("first").join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
-    others = index.where(F.col("first") < F.col("own")).select("word", F.col("own").alias("other"))
-    to_others = unsettled.join(others, "word").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
+    others = index.where(F.col("first") < F.col("own")).select("token", F.col("own").alias("other"))
+    to_others = unsettled.join(others, "token").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
     gone = settled.union(_similar(to_others.select(*pair("other")), sets, texts)).distinct()
     known = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
         "set_key", "first", F.col("late").isNotNull().alias("gone")
