@@ -376,8 +376,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> warehouse.RawInputs:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emptiness and NULL-key checks of all eleven tables."""
-    return quality.quality_report(warehouse.build_tables(_inputs(spark, data_dir)))
+    """Emptiness and NULL-key checks of all eleven tables; fails, naming the tables, if one does not pass."""
+    report = quality.quality_report(warehouse.build_tables(_inputs(spark, data_dir)))
+    return spark.createDataFrame(quality.enforce_quality_gate(report), report.schema)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,6 @@ from starforge.session import reliable_checkpoint
 
 _POSITION_BITS = 33
 
-# Up to this many rows, a dimension whose size is known is numbered by one
-# sorted window in a single task; above it the distributed path is used.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
 
 def _order_exprs(order_by: Sequence[str | Column]) -> list[Column]:
     exprs = []
@@ -48,23 +44,14 @@ def assign_dense_ids(
     id_col: str,
     id_type: str = "int",
     start: int = 1,
-    known_rows: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROW_LIMIT,
 ) -> DataFrame:
     """Number the rows of ``df`` ``start``, ``start + 1``, ... in ``order_by`` order.
 
     Strings order by Unicode code point and NULLs come first unless ``order_by``
     gives explicit orderings.  Rows that tie on every ordering column get
     distinct but arbitrary numbers, so order by a key that is unique.
-
-    When the caller has counted the rows (``known_rows``) and they are at
-    most ``single_task_rows``, one sorted window numbers them; both paths
-    give the same ids.
     """
     exprs = _order_exprs(order_by)
-    if known_rows is not None and known_rows <= single_task_rows:
-        number = F.row_number().over(Window.orderBy(*exprs)) + F.lit(start - 1)
-        return df.withColumn(id_col, number.cast(id_type))
     tagged = (
         df.repartitionByRange(*exprs)
         .sortWithinPartitions(*exprs)

@@ -1,9 +1,8 @@
 """Lookups: decoding codes into labels and finding dimension ids.
 
 Lookup tables (code lists, codebook labels, dimensions) are joined onto large
-record tables.  A lookup is broadcast only when its row count has been
-checked against a limit; above it the join stays a shuffle join, which AQE
-may still convert or split when it sees skew.
+record tables.  Spark broadcasts a lookup when its size in bytes allows it, also at run
+time; otherwise the join shuffles, and Spark splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,20 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be sent whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(
-    df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None
-) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df``.
-
-    ``known_rows`` skips the count when the caller already knows it.
-    """
-    rows = known_rows if known_rows is not None else df.count()
-    return F.broadcast(df) if rows <= row_limit else df
-
 
 def decode_labels(
     df: DataFrame,

@@ -9,7 +9,7 @@ run over the same input (``assign_dense_ids``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import (
@@ -103,28 +103,28 @@ ARRIVAL_MODE_KEY = ("mode_code", "airline", "flight_number")
 # -- dimensions of observed combinations ----------------------------------
 
 
-def _visa_from(tuples: DataFrame, codebook_entries: DataFrame, rows: int | None = None) -> DataFrame:
+def _visa_from(tuples: DataFrame, codebook_entries: DataFrame) -> DataFrame:
     labelled = decode_labels(
         tuples, "visa_category_code", attribute_labels(codebook_entries, "I94VISA"), "visa_category"
     )
-    return assign_dense_ids(labelled, VISA_KEY, "visa_id", known_rows=rows).select(
+    return assign_dense_ids(labelled, VISA_KEY, "visa_id").select(
         *VISA_KEY, "visa_category", "visa_id"
     )
 
 
-def _status_flag_from(tuples: DataFrame, rows: int | None = None) -> DataFrame:
-    return assign_dense_ids(tuples, STATUS_FLAG_KEY, "status_flag_id", known_rows=rows).select(
+def _status_flag_from(tuples: DataFrame) -> DataFrame:
+    return assign_dense_ids(tuples, STATUS_FLAG_KEY, "status_flag_id").select(
         *STATUS_FLAG_KEY, "status_flag_id"
     )
 
 
 def _arrival_mode_from(
-    tuples: DataFrame, codebook_entries: DataFrame, rows: int | None = None
+    tuples: DataFrame, codebook_entries: DataFrame
 ) -> DataFrame:
     labelled = decode_labels(
         tuples, "mode_code", attribute_labels(codebook_entries, "I94MODE"), "mode"
     )
-    return assign_dense_ids(labelled, ARRIVAL_MODE_KEY, "arrival_mode_id", known_rows=rows).select(
+    return assign_dense_ids(labelled, ARRIVAL_MODE_KEY, "arrival_mode_id").select(
         *ARRIVAL_MODE_KEY, "mode", "arrival_mode_id"
     )
 
@@ -180,16 +180,8 @@ def observed_members(arrivals: DataFrame) -> DataFrame:
 def build_observed_dimensions(
     arrivals: DataFrame, codebook_entries: DataFrame
 ) -> dict[str, DataFrame]:
-    """visa, status_flag, arrival_mode and date from one pass over the records.
-
-    The stored member set also gives each dimension's exact size, so small
-    dimensions are numbered without a second distributed pass.
-    """
+    """visa, status_flag, arrival_mode and date from one pass over the records."""
     members = observed_members(arrivals)
-    sizes = {
-        r["dimension"]: r["rows"]
-        for r in members.groupBy("dimension").agg(F.count("*").alias("rows")).collect()
-    }
 
     def of(name: str, keys: tuple[str, ...]) -> DataFrame:
         return members.where(F.col("dimension") == name).select(
@@ -197,12 +189,12 @@ def build_observed_dimensions(
         )
 
     return {
-        "visa": _visa_from(of("visa", VISA_KEY), codebook_entries, sizes.get("visa", 0)),
+        "visa": _visa_from(of("visa", VISA_KEY), codebook_entries),
         "status_flag": _status_flag_from(
-            of("status_flag", STATUS_FLAG_KEY), sizes.get("status_flag", 0)
+            of("status_flag", STATUS_FLAG_KEY)
         ),
         "arrival_mode": _arrival_mode_from(
-            of("arrival_mode", ARRIVAL_MODE_KEY), codebook_entries, sizes.get("arrival_mode", 0)
+            of("arrival_mode", ARRIVAL_MODE_KEY), codebook_entries
         ),
         "date": calendar_parts(members.where(F.col("dimension") == "date").select("date")),
     }
@@ -291,19 +283,16 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
         F.year(day).alias("year"),
         F.month(day).alias("month"),
     ).agg(
-        F.avg(F.col("AverageTemperature").try_cast("double")).alias("average_temperature"),
-        F.avg(F.col("AverageTemperatureUncertainty").try_cast("double")).alias(
+        F.avg(_number("AverageTemperature")).alias("average_temperature"),
+        F.avg(_number("AverageTemperatureUncertainty")).alias(
             "average_temperature_uncertainty"
         ),
     )
-    # Country-months are few (countries times months since 1743), so counting
-    # them usually allows numbering in one window.
     return assign_dense_ids(
         monthly,
         ("country", "year", "month"),
         "temperature_id",
         id_type="bigint",
-        known_rows=monthly.count(),
     ).select(
         "country",
         "year",
@@ -314,6 +303,11 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
     )
 
 
+def _number(column: str) -> Column:
+    """A text column as double; NULL for what is no number, the text ``NaN`` included."""
+    return F.nullif(F.col(column).try_cast("double"), F.lit(float("nan")))
+
+
 def build_demographic(
     city_demographics: DataFrame, city_key: tuple[str, ...] | None = ("city", "state_code")
 ) -> DataFrame:
@@ -327,11 +321,11 @@ def build_demographic(
     measures = DEMOGRAPHIC_SUMS + DEMOGRAPHIC_MEANS
     if city_key is None:
         cities = city_demographics.select(
-            "state_code", *[F.col(m).try_cast("double").alias(m) for m in measures]
+            "state_code", *[_number(m).alias(m) for m in measures]
         )
     else:
         cities = city_demographics.groupBy(*city_key).agg(
-            *[F.max(F.col(m).try_cast("double")).alias(m) for m in measures]
+            *[F.max(_number(m)).alias(m) for m in measures]
         )
     return cities.groupBy("state_code").agg(
         *[F.sum(m).try_cast("bigint").alias(m) for m in DEMOGRAPHIC_SUMS],

@@ -20,7 +20,7 @@ from starforge.functions import (
     truncate_long,
     whole_number_text,
 )
-from starforge.operators.lookups import BROADCAST_ROW_LIMIT, bounded_broadcast, lookup_ids
+from starforge.operators.lookups import lookup_ids
 from starforge.plans.dimensions import (
     ARRIVAL_MODE_KEY,
     STATUS_FLAG_KEY,
@@ -30,46 +30,14 @@ from starforge.plans.dimensions import (
     visa_tuple,
 )
 
-FACT_COLUMNS = (
-    "file_id",
-    "ins_number",
-    "admission_number",
-    "applicant_age",
-    "applicant_birth_year",
-    "gender",
-    "occupation",
-    "visa_id",
-    "application_date",
-    "admission_port_code",
-    "arrival_state_code",
-    "arrival_mode_id",
-    "arrival_date",
-    "departure_date",
-    "limit_date",
-    "status_flag_id",
-    "birth_country",
-    "residence_country",
-)
-
 
 def build_fact(
     arrivals: DataFrame,
     visa: DataFrame,
     status_flag: DataFrame,
     arrival_mode: DataFrame,
-    dimension_rows: dict[str, int] | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """immigrant_application: one typed fact row per arrival record.
-
-    ``dimension_rows`` gives known row counts of the three dimensions (by
-    table name) so they need not be counted again before broadcasting.
-    """
-    rows = dimension_rows or {}
-
-    def dim(df: DataFrame, name: str) -> DataFrame:
-        return bounded_broadcast(df, broadcast_row_limit, rows.get(name))
-
+    """immigrant_application: one typed fact row per arrival record."""
     keyed = arrivals.select(
         "*",
         *[c.alias(f"_v_{k}") for c, k in zip(visa_tuple(), VISA_KEY)],
@@ -77,18 +45,18 @@ def build_fact(
         *[c.alias(f"_m_{k}") for c, k in zip(arrival_mode_tuple(), ARRIVAL_MODE_KEY)],
     )
     keyed = lookup_ids(
-        keyed, [(F.col(f"_v_{k}"), k) for k in VISA_KEY], dim(visa, "visa"), "visa_id"
+        keyed, [(F.col(f"_v_{k}"), k) for k in VISA_KEY], visa, "visa_id"
     )
     keyed = lookup_ids(
         keyed,
         [(F.col(f"_s_{k}"), k) for k in STATUS_FLAG_KEY],
-        dim(status_flag, "status_flag"),
+        status_flag,
         "status_flag_id",
     )
     keyed = lookup_ids(
         keyed,
         [(F.col(f"_m_{k}"), k) for k in ARRIVAL_MODE_KEY],
-        dim(arrival_mode, "arrival_mode"),
+        arrival_mode,
         "arrival_mode_id",
     )
     return keyed.select(

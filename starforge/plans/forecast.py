@@ -1,35 +1,37 @@
 """Next month's arrivals per origin country, from its monthly history.
 
-The monthly series per origin is the gap-filled series of ``arrival_trend``.
-Each origin's forecast fits a least-squares line over its last
-``history_months`` months (``regr_slope`` / ``regr_intercept`` over the month
-index) and extends it one month; a single month forecasts itself.  Forecasts
-below zero are zero.  The window that picks the recent months runs over one
-origin's months only, so it stays small whatever the data volume.
+The monthly series per origin is the gap-filled series of ``arrival_trend``,
+followed by zeros up to the last month in the data, so every origin is forecast for
+the same month.  The forecast fits a least-squares line over all months
+(``regr_slope`` / ``regr_intercept`` over the month index) and extends it one month;
+a single month forecasts itself.  Forecasts below zero are zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.analytics import arrival_trend
 
-# Months of history each forecast is fitted on.
-HISTORY_MONTHS = 12
 
-
-def forecast_next_month(
-    arrivals: DataFrame, group_column: str = "i94res", history_months: int = HISTORY_MONTHS
-) -> DataFrame:
+def forecast_next_month(arrivals: DataFrame, group_column: str = "i94res") -> DataFrame:
     """``(origin, last_month, forecast_month, last_arrivals, months_used,
     trend_per_month, forecast_arrivals)`` per origin."""
     monthly = arrival_trend(arrivals, group_column).select("origin", "month", "arrivals")
-    recent = monthly.withColumn(
-        "_age", F.row_number().over(Window.partitionBy("origin").orderBy(F.desc("month")))
-    ).where(F.col("_age") <= history_months)
+    last = monthly.agg(F.max("month")).first()[0]
+    silent = (
+        monthly.groupBy("origin")
+        .agg(F.add_months(F.max("month"), 1).alias("first"))
+        .where(F.col("first") <= F.lit(last))
+        .select(
+            "origin",
+            F.explode(F.sequence("first", F.lit(last), F.expr("interval 1 month"))).alias("month"),
+            F.lit(0).cast("bigint").alias("arrivals"),
+        )
+    )
     index = F.months_between("month", F.lit("1960-01-01").cast("date")).cast("double")
-    fitted = recent.groupBy("origin").agg(
+    fitted = monthly.unionByName(silent).groupBy("origin").agg(
         F.max("month").alias("last_month"),
         F.max_by("arrivals", "month").alias("last_arrivals"),
         F.count("*").alias("months_used"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import sas_day_number, strict_date, whole_number_text
-from starforge.operators.lookups import bounded_broadcast, decode_labels
+from starforge.operators.lookups import decode_labels
 from starforge.sources.codebook import attribute_labels
 from starforge.sources.tables import ARRIVAL_COLUMNS
 
@@ -56,10 +56,9 @@ def repeated_records(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _listed(df: DataFrame, code: Column, codes: DataFrame, flag: str, rows: int) -> DataFrame:
-    """Add boolean ``flag``: ``code`` is one of ``codes(code)`` (``rows`` codes at most)."""
+def _listed(df: DataFrame, code: Column, codes: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: ``code`` is one of ``codes(code)``."""
     listed = codes.select(F.col("code").alias(f"_{flag}")).distinct()
-    listed = bounded_broadcast(listed, known_rows=rows)
     return df.join(listed, code == F.col(f"_{flag}"), "left").withColumn(
         flag, F.col(f"_{flag}").isNotNull()
     ).drop(f"_{flag}")
@@ -76,20 +75,11 @@ def record_failures(
     """
     birth = whole_number_text("i94cit")
     residence = whole_number_text("i94res")
-    sizes = {
-        r["list"]: r["rows"]
-        for r in ports.select(F.lit("ports").alias("list"))
-        .unionByName(countries.select(F.lit("countries").alias("list")))
-        .unionByName(states.select(F.lit("states").alias("list")))
-        .groupBy("list")
-        .agg(F.count("*").alias("rows"))
-        .collect()
-    }
     df = arrivals
-    df = _listed(df, F.col("i94port"), ports, "_port_ok", sizes.get("ports", 0))
-    df = _listed(df, birth, countries, "_birth_ok", sizes.get("countries", 0))
-    df = _listed(df, residence, countries, "_residence_ok", sizes.get("countries", 0))
-    df = _listed(df, F.col("i94addr"), states, "_state_ok", sizes.get("states", 0))
+    df = _listed(df, F.col("i94port"), ports, "_port_ok")
+    df = _listed(df, birth, countries, "_birth_ok")
+    df = _listed(df, residence, countries, "_residence_ok")
+    df = _listed(df, F.col("i94addr"), states, "_state_ok")
     arrival_day = sas_day_number("arrdate")
     departure_day = sas_day_number("depdate")
     limit_text = F.col("dtaddto")
@@ -192,15 +182,10 @@ def decode_records(arrivals: DataFrame, codebook_entries: DataFrame) -> DataFram
         "visa_category": "visa_category_code",
         "state": "state_code",
     }
-    # One count bounds every label table: none has more rows than the
-    # codebook has entries.
-    entry_rows = codebook_entries.count()
     lookups = {}
     for label, attribute in DECODED_FIELDS:
         if attribute not in lookups:
-            lookups[attribute] = bounded_broadcast(
-                attribute_labels(codebook_entries, attribute), known_rows=entry_rows
-            )
+            lookups[attribute] = attribute_labels(codebook_entries, attribute)
         coded = decode_labels(coded, code_columns[label], lookups[attribute], label)
     return coded.select(
         "cicid",

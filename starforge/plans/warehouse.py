@@ -131,18 +131,11 @@ def build_warehouse(
         name: _stage(spark, df, f"{staging}/{name}")
         for name, df in build_dimensions(inputs, sources).items()
     }
-    lookup_rows = {
-        r["table_name"]: r["row_count"]
-        for r in _row_counts(
-            {n: staged[n] for n in ("visa", "status_flag", "arrival_mode")}
-        ).collect()
-    }
     fact_df = fact.build_fact(
         inputs.arrival_records,
         staged["visa"],
         staged["status_flag"],
         staged["arrival_mode"],
-        dimension_rows=lookup_rows,
     )
     staged[FACT_TABLE] = _stage(spark, fact_df, f"{staging}/{FACT_TABLE}")
 

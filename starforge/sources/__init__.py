@@ -5,5 +5,4 @@
 * ``html_tables`` and ``code_lists`` -- tables of stored web pages.
 * ``staging`` -- landed record files as a typed staging table.
 * ``files`` -- delimited-text extracts.
-* ``sas`` -- landed SAS files through a Spark Python data source.
 """

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 INVALID_LABEL_TERMS = ("invalid", "collapsed", "no country", "no port")
 
 # An entry line splits at its first '=' that is not inside quotes.
-_ENTRY = r"(?s)^((?:[^'=]|'[^']*')*)=(.*)$"
+_ENTRY = r"(?s)^((?:[^'=]++|'[^']*+')*+)=(.*)$"
 # Quoted text; a doubled quote inside stands for one quote.
-_QUOTED = r"(?s)'((?:[^']|'')*)'"
+_QUOTED = r"(?s)'((?:[^']++|'')*)'"
 # Attribute names sit between '/*' and the first ' - ' of a block's first line.
 _HEADER = r"^\s*/\*(.*?) - "
 

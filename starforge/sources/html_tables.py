@@ -11,6 +11,9 @@ spanning cells are not.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,52 +22,36 @@ _TABLE = r"(?is)<table\b.*?</table\s*>"
 _ROW = r"(?is)<tr\b.*?</tr\s*>"
 _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]\s*>"
 
-# Named character references decoded in cell text, as (entity, character).
-# '&amp;' comes last so that '&amp;lt;' decodes to the text '&lt;'.
-NAMED_ENTITIES = (
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&amp;", "&"),
-)
-
-
-def _decode_numeric_entities(text: Column) -> Column:
-    """Replace ``&#NNN;`` and ``&#xHH;`` by the characters they name."""
-    decimal = r"&#([0-9]{1,7});"
-    hexa = r"&#[xX]([0-9a-fA-F]{1,6});"
-
-    def code_point_char(cp: Column) -> Column:
-        return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-
-    def replace_all(t: Column, pattern: str, to_number) -> Column:
-        parts = F.split(t, pattern)
-        codes = F.regexp_extract_all(t, F.lit(pattern), 1)
-        rest = F.aggregate(
-            F.sequence(F.lit(1), F.size(codes)),
-            F.lit(""),
-            lambda acc, i: F.concat(
-                acc,
-                code_point_char(to_number(F.element_at(codes, i))),
-                F.element_at(parts, i + 1),
-            ),
-        )
-        return F.when(F.size(codes) > 0, F.concat(F.element_at(parts, 1), rest)).otherwise(t)
-
-    t = replace_all(text, hexa, lambda h: F.conv(h, 16, 10).cast("bigint"))
-    return replace_all(t, decimal, lambda d: d.cast("bigint"))
+# A character reference: a decimal or hexadecimal code point, or a name.
+_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+
+# What the named references of HTML stand for, by name.
+_NAMED = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+
+
+def decode_references(text: Column) -> Column:
+    """``text`` with each character reference decoded once; unknown ones stay as they are."""
+
+    def decoded(ref: Column) -> Column:
+        hexadecimal = F.conv(F.substring(ref, 3, 8), 16, 10)
+        decimal = F.substring(ref, 2, 8)
+        code = F.when(F.lower(F.substring(ref, 2, 1)) == "x", hexadecimal).otherwise(decimal).try_cast("bigint")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), ref)
+        found = F.when(ref.startswith("#"), char).otherwise(named)
+        return F.coalesce(found, F.concat(F.lit("&"), ref, F.lit(";")))
+
+    between = F.split(text, _REFERENCE, -1)
+    references = F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(1)), decoded)
+    return F.array_join(F.zip_with(between, references, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
 def cell_text(raw: Column) -> Column:
-    """Visible text of a cell: tags removed, entities decoded, spaces collapsed."""
+    """Visible text of a cell: tags removed, references decoded, spaces collapsed."""
     t = F.regexp_replace(raw, r"(?s)<[^>]*>", "")
-    t = F.when(t.contains("&#"), _decode_numeric_entities(t)).otherwise(t)
-    for entity, char in NAMED_ENTITIES:
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
+    t = F.when(t.contains("&"), decode_references(t)).otherwise(t)
+    return F.trim(F.regexp_replace(t, r"[\s\u00a0]+", " "))
 
 
 def extract_html_tables(pages: DataFrame) -> DataFrame:

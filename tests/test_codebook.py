@@ -150,3 +150,12 @@ def test_extractor_matches_a_line_by_line_parser(spark, sf001, data_root):
             want.update(_python_entries(r.codebook_id, r.text))
         got = {(r.codebook_id, r.attribute, r.code): r.label for r in extract_codebook_entries(books).collect()}
         assert got == want
+
+
+def test_long_labels_do_not_overflow(spark):
+    from starforge.sources.codebook import extract_codebook_entries
+
+    label = "X" * 50_000
+    text = f"/* I94CIT & I94RES - codes */\n   582 =  '{label}'\n;"
+    df = spark.createDataFrame([("1", text)], "codebook_id string, text string")
+    assert label in [r.label for r in extract_codebook_entries(df).collect()]

@@ -107,3 +107,14 @@ def test_extractor_matches_the_standard_html_parser(spark, sf001):
                 want[(r.page_id, t, i)] = cells
     got = {(r.page_id, r.table_no, r.row_no): list(r.cells) for r in extract_html_tables(pages).collect()}
     assert got == want
+
+
+def test_references_are_decoded_once_and_never_fail(spark):
+    from starforge.sources.html_tables import cell_text
+
+    cases = {
+        "caf&eacute;": "café", "&#38;lt;": "&lt;", "a&#160;&nbsp; b": "a b", "&#1234567;": "&#1234567;",
+        "&#xD800;": "&#xD800;", "&unknown;": "&unknown;", "&#x1F600;&amp;": "😀&",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "raw string")
+    assert {r.raw: r.text for r in df.select("raw", cell_text(df.raw).alias("text")).collect()} == cases

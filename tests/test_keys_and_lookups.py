@@ -121,11 +121,10 @@ def test_airport_regions_only_for_the_home_country(spark):
     assert loose["A2"] == "Washington"
 
 
-def test_both_numbering_paths_agree(spark):
+def test_ids_do_not_depend_on_the_partitions(spark):
     rows = [(f"k{i % 31}", None if i % 5 == 0 else str(i % 7)) for i in range(600)]
     df = spark.createDataFrame(rows, "a string, b string").distinct()
-    n = df.count()
-    windowed = {tuple(r) for r in assign_dense_ids(df, ["a", "b"], "id", known_rows=n).collect()}
-    spread = {tuple(r) for r in assign_dense_ids(df, ["a", "b"], "id", known_rows=n, single_task_rows=0).collect()}
-    unknown = {tuple(r) for r in assign_dense_ids(df.repartition(5), ["a", "b"], "id").collect()}
-    assert windowed == spread == unknown
+    ids = {tuple(r) for r in assign_dense_ids(df, ["a", "b"], "id").collect()}
+    assert ids == {tuple(r) for r in assign_dense_ids(df.repartition(5), ["a", "b"], "id").collect()}
+    ordered = sorted(df.collect(), key=lambda r: (r.a, r.b is not None, r.b))
+    assert ids == {(r.a, r.b, i + 1) for i, r in enumerate(ordered)}

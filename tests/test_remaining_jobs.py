@@ -30,13 +30,14 @@ def _records(spark, counts_by_origin):
 
 
 def test_forecast_extends_a_linear_series_and_holds_out_the_last_month(spark):
-    # Origin 100 grows by 3 a month, origin 200 shrinks by 2; origin 300 has one month.
+    # Origin 100 grows by 3 a month, origin 200 shrinks by 2; origin 300 stops after one month.
     history = {100: [5, 8, 11, 14, 17, 20], 200: [12, 10, 8, 6, 4, 2], 300: [7]}
     got = {r.origin: r for r in forecast_next_month(_records(spark, history)).collect()}
     assert round(got["100"].forecast_arrivals, 6) == 23.0
     assert got["100"].forecast_month == dt.date(2016, 7, 1)
     assert round(got["200"].forecast_arrivals, 6) == 0.0
-    assert got["300"].forecast_arrivals == 7.0 and got["300"].months_used == 1
+    assert got["300"].forecast_arrivals == 0.0 and got["300"].months_used == 6
+    assert got["300"].forecast_month == got["100"].forecast_month
     # Held out: fitting on the first five months predicts the sixth.
     held = {k: v[:-1] for k, v in history.items() if len(v) > 1}
     fit = {r.origin: r.forecast_arrivals for r in forecast_next_month(_records(spark, held)).collect()}
