@@ -34,10 +34,12 @@ def test_no_python_operators(spark, sf0001, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_fact_broadcasts_its_dimensions(spark, sf0001):
-    plan = _plan(jobs.fact_application(spark, sf0001))
-    assert plan.count("BroadcastHashJoin") >= 3
-    assert "SortMergeJoin" not in plan
+def test_fact_broadcasts_small_dimensions_at_run_time(spark, sf0001):
+    fact = jobs.fact_application(spark, sf0001)
+    fact.collect()
+    final = fact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") >= 3
+    assert "SortMergeJoin" not in final
 
 
 def test_calendar_reads_the_records_once(spark, sf0001):
