@@ -17,17 +17,22 @@ only, which settles nearly all lines of such a group; only sets that it does not
 settle are compared with all earlier ones.  No candidate is dropped: a line goes
 exactly if any earlier line is similar enough.
 
-All steps are Spark expressions.
+Tokens are made with whole-array operations, a batch of lines at a time; Spark
+expressions do all else.
 """
 
 from __future__ import annotations
 
 import math
 import statistics
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.words import SPACED, word_hashes
 from starforge.session import written_table
 
 SIMILARITY = 0.8
@@ -39,23 +44,36 @@ TOKEN_WORDS = 5
 _BUCKETS = 1 << 16
 
 
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``tokens``, the hashes of the different tokens of ``text``, instead of it.
+def _runs(lines: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(tokens, line numbers)`` of ``lines``, with repeats, in blocks of whole lines.
 
-    Spaces separate words, and case does not count.
+    White space separates words, and case does not count.
     """
-    words = F.transform(F.array_remove(F.split(F.lower("text"), " "), ""), lambda w: F.xxhash64(w))
-    run = lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, TOKEN_WORDS)])
-    runs = F.slice(F.transform("words", run), F.lit(1), F.greatest(F.size("words") - TOKEN_WORDS + 1, F.lit(0)))
-    # An expression that isn't deterministic is not copied into those that use it: split once, not for each token.
-    once = F.when(F.monotonically_increasing_id() >= 0, words)
-    enough = lines.withColumn("words", once).where(F.size("words") >= TOKEN_WORDS)
-    return enough.withColumn("tokens", F.array_distinct(runs)).drop("text", "words")
 
-
-def token_lines(texts: DataFrame) -> DataFrame:
-    """``(doc_id, doc, line, tokens)`` of the lines with enough words, numbered from 0."""
-    return with_tokens(texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "text")))
+    def tokens(words: list[np.ndarray], line: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        word, of = np.concatenate(words), np.concatenate(line)
+        n = max(len(word) - TOKEN_WORDS + 1, 0)
+        run = np.zeros(n, np.uint64)
+        for k in range(TOKEN_WORDS):
+            run = (run ^ (run >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word[k : k + n]
+        run ^= run >> np.uint64(32)
+        whole = of[:n] == of[len(of) - n :]
+        return run[whole], of[:n][whole]
+
+    held, numbers = [], []
+    for words, line in word_hashes([(t or "").lower() for t in lines], SPACED):
+        if not len(line):
+            continue
+        last = np.searchsorted(line, line[-1])  # the last line may go on in the next block
+        if numbers and numbers[-1][-1] < line[-1]:
+            yield tokens([*held, words[:last]], [*numbers, line[:last]])
+            held, numbers = [], []
+        elif last:
+            yield tokens([words[:last]], [line[:last]])
+        held.append(words[last:])
+        numbers.append(line[last:])
+    if held:
+        yield tokens(held, numbers)
 
 
 def token_counts(lines: DataFrame) -> bytes:
@@ -64,8 +82,17 @@ def token_counts(lines: DataFrame) -> bytes:
     A bucket holds many rare tokens, so only what stands out from most buckets is a
     frequent one.
     """
-    tokens = lines.select(F.explode("tokens").alias("token"))
-    counts = dict(tokens.groupBy(F.pmod("token", F.lit(_BUCKETS))).count().collect())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_BUCKETS, np.int64)
+        for batch in batches:
+            for tokens, _ in _runs(batch.column(0).to_pylist()):
+                total += np.bincount((tokens % np.uint64(_BUCKETS)).astype(np.int64), minlength=_BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+
+    partial = lines.select("text").mapInArrow(count, "bucket bigint, n bigint")
+    counts = dict(partial.groupBy("bucket").agg(F.sum("n")).collect())
     usual = 2 * statistics.median(counts.values()) if len(counts) == _BUCKETS else 1
     out = bytearray(_BUCKETS)
     for bucket, n in counts.items():
@@ -73,29 +100,52 @@ def token_counts(lines: DataFrame) -> bytes:
     return bytes(out)
 
 
-def line_sets(lines: DataFrame, counts: bytes) -> DataFrame:
-    """``lines`` with ``tokens`` in order of rarity, the same order in all lines, and ``set_key``.
+def line_sets(lines: DataFrame, counts: bytes, prefix_only: bool = True) -> DataFrame:
+    """``lines`` with ``set_key``, ``n`` and ``tokens`` instead of ``text``, without lines of too few words.
 
-    A token is then a long, its frequency above 56 bits of its hash.
+    ``tokens`` are the ``n`` different tokens of a line in order of rarity, the same order in
+    all lines, or only its prefix: those of which similar sets share one.  A token is
+    a long, its frequency above 56 bits of its hash.
     """
-
-    def ranked(token: Column) -> Column:
-        bucket = F.pmod(token, F.lit(_BUCKETS)).cast("int")
-        count = F.ascii(F.substring(F.lit(counts), bucket + 1, F.lit(1)).cast("string")).cast("bigint")
-        return F.shiftleft(count, 56).bitwiseOR(token.bitwiseAND((1 << 56) - 1))
-
-    return lines.withColumn("tokens", F.sort_array(F.transform("tokens", ranked))).withColumn(
-        "set_key", F.xxhash64("tokens")
-    )
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    others = [c for c in lines.columns if c != "text"]
+    rank = np.frombuffer(counts, np.uint8).astype(np.uint64) << np.uint64(56)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, line in _runs(batch.column(len(others)).to_pylist()):
+                tokens = rank[tokens % np.uint64(_BUCKETS)] | (tokens >> np.uint64(8))
+                order = np.lexsort((tokens, line))
+                tokens, line = tokens[order], line[order]
+                new = (np.diff(tokens, prepend=~tokens[:1]) != 0) | (np.diff(line, prepend=-1) != 0)
+                tokens, line = tokens[new], line[new]
+                if not len(line):
+                    continue
+                first = np.flatnonzero(np.diff(line, prepend=-1))
+                n = np.diff(first, append=len(line))
+                mixed = (tokens ^ (tokens >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+                keys = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first)
+                size = n - np.ceil(SIMILARITY * n - 1e-9).astype(np.int64) + 1 if prefix_only else n
+                kept = np.arange(len(line)) - np.repeat(first, n) < np.repeat(size, n)
+                offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                rows = batch.take(pa.array(line[first]))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:-1], pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32)),
+                     pa.ListArray.from_arrays(offsets, pa.array(tokens[kept].view(np.int64)))],
+                    [*others, "set_key", "n", "tokens"],
+                )
+
+    kinds = [f"{c} {lines.schema[c].dataType.simpleString()}" for c in others]
+    kinds += ["set_key bigint", "n int", "tokens array<bigint>"]
+    return lines.select(*others, "text").mapInArrow(tokenize, ", ".join(kinds))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, counts: bytes) -> DataFrame:
     """The set keys ``late`` of ``pairs(early, late)`` whose sets are similar enough."""
     pairs = written_table(pairs.distinct())
     keys = pairs.select(F.explode(F.array("early", "late")).alias("set_key")).distinct()
     places = written_table(sets.join(keys, "set_key").select("set_key", "first.doc", "first.line"))
-    lines = texts.join(places, "doc").select("set_key", F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
-    known = written_table(with_tokens(lines).dropDuplicates(["set_key"]))
+    lines = texts.join(places, "doc").select(F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
+    known = written_table(line_sets(lines, counts, prefix_only=False).dropDuplicates(["set_key"]))
     both = pairs.join(known.select(F.col("set_key").alias("early"), F.col("tokens").alias("a")), "early").join(
         known.select(F.col("set_key").alias("late"), F.col("tokens").alias("b")), "late"
     )
@@ -118,18 +168,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines with fewer than ``TOKEN_WORDS`` words stay; NULL texts have none.
     """
     texts = _texts(docs)
-    lines = token_lines(texts)
-    lines = line_sets(lines, token_counts(lines))
+    split = texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    counts = token_counts(split)
+    lines = written_table(line_sets(split, counts))
     place = F.struct("doc_id", "line", "doc")
-    sets = written_table(lines.groupBy("set_key").agg(F.min(place).alias("first")))
-    # The rarest tokens of each set, from the first of its lines.
-    prefix = F.size("tokens") - F.ceil(SIMILARITY * F.size("tokens") - 1e-9).cast("int") + 1
-    entries = (
-        lines.select("set_key", "doc_id", "line", F.size("tokens").alias("n"), F.slice("tokens", F.lit(1), prefix).alias("prefix"))
-        .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "line", "n", "prefix")).alias("own"))
-        .select("set_key", "own.doc_id", "own.line", "own.n", F.posexplode("own.prefix").alias("at", "token"))
-        .select("token", F.struct("doc_id", "line", "set_key", "n", "at").alias("own"))
+    # Lines with the same key have the same tokens.
+    same = [F.any_value(c).alias(c) for c in ("n", "tokens")]
+    sets = written_table(lines.groupBy("set_key").agg(F.min(place).alias("first"), *same))
+    entries = sets.select("set_key", "first.doc_id", "first.line", "n", F.posexplode("tokens").alias("at", "token")).select(
+        "token", F.struct("doc_id", "line", "set_key", "n", "at").alias("own")
     )
     by_token = Window.partitionBy("token")
     index = written_table(
@@ -140,11 +187,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     pair = lambda early: (F.col(f"{early}.set_key").alias("early"), F.col("own.set_key").alias("late"))
     to_first = index.where((F.col("first") < F.col("own")) & _may_match("first", "own"))
-    settled = written_table(_similar(to_first.select(*pair("first")), sets, texts))
+    settled = written_table(_similar(to_first.select(*pair("first")), sets, texts, counts))
     unsettled = index.drop("first").join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
     others = index.where(F.col("first") < F.col("own")).select("token", F.col("own").alias("other"))
     to_others = unsettled.join(others, "token").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
-    gone = settled.union(_similar(to_others.select(*pair("other")), sets, texts)).distinct()
+    gone = settled.union(_similar(to_others.select(*pair("other")), sets, texts, counts)).distinct()
     known = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
         "set_key", "first", F.col("late").isNotNull().alias("gone")
     )

@@ -13,6 +13,8 @@ import numpy as np
 
 _KIND = np.full(256, 2, np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
+# Only white space separates words.
+SPACED = np.minimum(_KIND, 1)
 _KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 # Bytes handled at a time; a longer word is cut there.
@@ -29,15 +31,18 @@ def _powers(factor: int) -> np.ndarray:
 _UP, _DOWN = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
 
 
-def word_hashes(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of ``(hashes, text numbers)`` of the words of ``texts``, in order."""
+def word_hashes(texts: Sequence[str], kinds: np.ndarray = _KIND) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of ``(hashes, text numbers)`` of the words of ``texts``, in order.
+
+    ``kinds`` has a number for each byte value; a word is a run of one kind other than 0.
+    """
     coded = [t.encode("utf-8", "surrogatepass") for t in texts]
     first = np.cumsum([0, *(len(c) + 1 for c in coded)])
     data = np.frombuffer(b"\n".join([*coded, b""]), np.uint8)
     at = 0
     while at < len(data):
         part = data[at : at + _BLOCK]
-        kind = _KIND[part]
+        kind = kinds[part]
         if at + len(part) < len(data):  # end at the last white space, if there is any
             spaces = np.flatnonzero(kind == 0)
             if len(spaces):
