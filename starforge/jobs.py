@@ -3,8 +3,9 @@
 Each reads the raw tables it needs from ``data_dir`` (``<name>.parquet``
 per table), runs the job with the library's operators and returns the
 result as a DataFrame, lazily where the job allows.  Jobs that write tables
-(the warehouse build, publishing, streaming loads) write under a fresh
-folder in the session's shared checkpoint folder and return what they wrote.
+(the warehouse, publishing, streaming loads) write below the folders that
+``spark.starforge.warehouse``, ``.published`` and ``.state`` name, or else to a fresh
+folder in the session's shared checkpoint folder, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import profiling, quality
 from starforge.plans import analytics, climate, dimensions, fact, forecast, records, travellers, warehouse
-from starforge.session import work_dir
+from starforge.session import job_dir, work_dir
 from starforge.sources import code_lists, codebook, html_tables, staging
 from starforge.sources.tables import ARRIVAL_DOUBLE_COLUMNS, RAW_TABLES, read_table, table_path
 from starforge.sources.tables import arrivals as read_arrivals
@@ -54,69 +55,80 @@ def continent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- dimensions and fact ------------------------------------------------------
+#
+# Each job checks and stores its table in the warehouse folder and returns what is stored.
+
+
+def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    return warehouse.store_table(spark, name, table, job_dir(spark, "warehouse", "warehouse"))
 
 
 def dim_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """country_temperature_evolution: mean monthly temperature per country, with a dense id."""
-    return dimensions.build_temperature(read_table(spark, data_dir, "city_temperatures"))
+    table = dimensions.build_temperature(read_table(spark, data_dir, "city_temperatures"))
+    return _stored(spark, "country_temperature_evolution", table)
 
 
 def dim_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """demographic: city population figures rolled up to one row per state."""
-    return dimensions.build_demographic(read_table(spark, data_dir, "city_demographics"))
+    table = dimensions.build_demographic(read_table(spark, data_dir, "city_demographics"))
+    return _stored(spark, "demographic", table)
 
 
 def dim_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """world_airports: small, medium and large airports with place names and position."""
-    return dimensions.build_airports(
-        read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir)
-    )
+    table = dimensions.build_airports(read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir))
+    return _stored(spark, "world_airports", table)
 
 
 def dim_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """us_states: state names and two-letter codes from the stored states page."""
-    return dimensions.build_states(_pages(spark, data_dir))
+    table = dimensions.build_states(_pages(spark, data_dir))
+    return _stored(spark, "us_states", table)
 
 
 def dim_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """visa: observed (class, post, category) tuples with category label and dense id."""
-    return dimensions.build_visa(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+    table = dimensions.build_visa(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+    return _stored(spark, "visa", table)
 
 
 def dim_origin_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """applicant_origin_country: valid country codes of the current codebook."""
-    return dimensions.build_origin_country(_entries(spark, data_dir))
+    table = dimensions.build_origin_country(_entries(spark, data_dir))
+    return _stored(spark, "applicant_origin_country", table)
 
 
 def dim_status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """status_flag: observed combinations of the four record flags, with a dense id."""
-    return dimensions.build_status_flag(read_arrivals(spark, data_dir))
+    table = dimensions.build_status_flag(read_arrivals(spark, data_dir))
+    return _stored(spark, "status_flag", table)
 
 
 def dim_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """admission_port: valid port codes of the current codebook and their labels."""
-    return dimensions.build_port(_entries(spark, data_dir))
+    table = dimensions.build_port(_entries(spark, data_dir))
+    return _stored(spark, "admission_port", table)
 
 
 def dim_arrival_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """arrival_mode: observed (mode, carrier, flight) tuples with mode label and dense id."""
-    return dimensions.build_arrival_mode(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+    table = dimensions.build_arrival_mode(read_arrivals(spark, data_dir), _entries(spark, data_dir))
+    return _stored(spark, "arrival_mode", table)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """date: every date the records carry, with seven calendar parts."""
-    return dimensions.build_date(read_arrivals(spark, data_dir))
+    table = dimensions.build_date(read_arrivals(spark, data_dir))
+    return _stored(spark, "date", table)
 
 
 def fact_application(spark: SparkSession, data_dir: str) -> DataFrame:
-    """immigrant_application: one typed row per record with its dimension ids.
-
-    The dimension ids depend only on the input, so they equal those a stored
-    build of the same input holds.
-    """
+    """immigrant_application: one typed row per record with the ids of the stored dimensions."""
     records = read_arrivals(spark, data_dir)
     dims = dimensions.build_observed_dimensions(records, _entries(spark, data_dir))
-    return fact.build_fact(records, dims["visa"], dims["status_flag"], dims["arrival_mode"])
+    stored = [_stored(spark, name, dims[name]) for name in ("visa", "status_flag", "arrival_mode")]
+    return _stored(spark, warehouse.FACT_TABLE, fact.build_fact(records, *stored))
 
 
 # -- analyses -----------------------------------------------------------------
@@ -185,7 +197,9 @@ def state_arrivals_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airports_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-country airports per state and size class."""
-    return analytics.airports_per_state(dim_airports(spark, data_dir))
+    return analytics.airports_per_state(
+        dimensions.build_airports(read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir))
+    )
 
 
 def port_busiest_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,15 +389,19 @@ def _inputs(spark: SparkSession, data_dir: str) -> warehouse.RawInputs:
     )
 
 
+def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return warehouse.stage_tables(spark, _inputs(spark, data_dir), work_dir(spark, "staged"))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness and NULL-key checks of all eleven tables; fails, naming the tables, if one does not pass."""
-    report = quality.quality_report(warehouse.build_tables(_inputs(spark, data_dir)))
+    report = quality.quality_report(_staged(spark, data_dir))
     return spark.createDataFrame(quality.enforce_quality_gate(report), report.schema)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row, per declared key."""
-    return quality.duplicate_keys(warehouse.build_tables(_inputs(spark, data_dir)))
+    return quality.duplicate_keys(_staged(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +423,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and maximum-length violations of the built tables."""
-    return quality.column_violations(warehouse.build_tables(_inputs(spark, data_dir)))
+    return quality.column_violations(_staged(spark, data_dir))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,16 +437,16 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, gate and store all eleven tables; rows written per table."""
     return warehouse.build_warehouse(
-        spark, _inputs(spark, data_dir), f"{work_dir(spark, 'warehouse')}/warehouse"
+        spark, _inputs(spark, data_dir), job_dir(spark, "warehouse", "warehouse")
     )
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then publish every stored table to a target location."""
-    run = work_dir(spark, "publish")
-    warehouse.build_warehouse(spark, _inputs(spark, data_dir), f"{run}/warehouse")
-    stored = warehouse.read_warehouse(spark, f"{run}/warehouse")
-    return warehouse.publish_tables(spark, stored, f"{run}/published")
+    folder = job_dir(spark, "warehouse", "warehouse")
+    warehouse.build_warehouse(spark, _inputs(spark, data_dir), folder)
+    stored = warehouse.read_warehouse(spark, folder)
+    return warehouse.publish_tables(spark, stored, job_dir(spark, "published", "published"))
 
 
 def partitioned_temperature_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,25 +470,25 @@ def stage_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.landing_stream(spark, table_path(data_dir, "arrival_records"))
+    return landing.landing_stream(spark, table_path(data_dir, "arrival_records"), max_files_per_trigger=1)
 
 
 def stream_daily_port_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per arrival day and port from the landing stream."""
     counts, _ = streams.daily_port_counts(
-        spark, _landing(spark, data_dir), work_dir(spark, "port_counts")
+        spark, _landing(spark, data_dir), job_dir(spark, "state", "port_counts")
     )
     return counts
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed row once, from the landing stream."""
-    return streams.dedup_records(spark, _landing(spark, data_dir), work_dir(spark, "dedup"))
+    return streams.dedup_records(spark, _landing(spark, data_dir), job_dir(spark, "state", "dedup"))
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each record id, merged from the landing stream."""
-    return streams.upsert_latest(spark, _landing(spark, data_dir), work_dir(spark, "upsert"))
+    return streams.upsert_latest(spark, _landing(spark, data_dir), job_dir(spark, "state", "upsert"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,12 +499,12 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visa dimension extended file by file with stable ids."""
     return streams.incremental_visa_keys(
-        spark, _landing(spark, data_dir), _entries(spark, data_dir), work_dir(spark, "visa_keys")
+        spark, _landing(spark, data_dir), _entries(spark, data_dir), job_dir(spark, "state", "visa_keys")
     )
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load: dimensions extended with stable ids, fact rows appended."""
     return streams.incremental_refresh(
-        spark, _landing(spark, data_dir), _entries(spark, data_dir), work_dir(spark, "refresh")
+        spark, _landing(spark, data_dir), _entries(spark, data_dir), job_dir(spark, "state", "refresh")
     )

@@ -84,15 +84,6 @@ def build_dimensions(inputs: RawInputs, sources: CodeListPages = DEFAULT_PAGES)
     }
 
 
-def build_tables(inputs: RawInputs, sources: CodeListPages = DEFAULT_PAGES) -> dict[str, DataFrame]:
-    """All eleven tables, lazily, with the fact joined to freshly built dimensions."""
-    tables = build_dimensions(inputs, sources)
-    tables[FACT_TABLE] = fact.build_fact(
-        inputs.arrival_records, tables["visa"], tables["status_flag"], tables["arrival_mode"]
-    )
-    return tables
-
-
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -102,6 +93,35 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_tables(
+    spark: SparkSession, inputs: RawInputs, folder: str, sources: CodeListPages = DEFAULT_PAGES
+) -> dict[str, DataFrame]:
+    """All eleven tables, stored below ``folder``; the fact takes its ids from the stored dimensions."""
+    staged = {
+        name: _stage(spark, df, f"{folder}/{name}") for name, df in build_dimensions(inputs, sources).items()
+    }
+    fact_rows = fact.build_fact(
+        inputs.arrival_records, staged["visa"], staged["status_flag"], staged["arrival_mode"]
+    )
+    return staged | {FACT_TABLE: _stage(spark, fact_rows, f"{folder}/{FACT_TABLE}")}
+
+
+def store_table(spark: SparkSession, name: str, df: DataFrame, output_dir: str) -> DataFrame:
+    """Stage ``df``, check it, replace ``<output_dir>/<name>`` by it and return the stored table.
+
+    Raises ``QualityGateError``, with the published table untouched, when it fails a check.
+    """
+    root = output_dir.rstrip("/")
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    try:
+        staged = _stage(spark, df, f"{staging}/{name}")
+        checks = table_checks({name: staged}).collect()
+        enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
+        return _stage(spark, staged, f"{root}/{name}")
+    finally:
+        remove_run_folder(spark, staging)
+
+
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` of several tables in one job."""
     parts = [
@@ -127,27 +147,16 @@ def build_warehouse(
     """
     root = output_dir.rstrip("/")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    staged = {
-        name: _stage(spark, df, f"{staging}/{name}")
-        for name, df in build_dimensions(inputs, sources).items()
-    }
-    fact_df = fact.build_fact(
-        inputs.arrival_records,
-        staged["visa"],
-        staged["status_flag"],
-        staged["arrival_mode"],
-    )
-    staged[FACT_TABLE] = _stage(spark, fact_df, f"{staging}/{FACT_TABLE}")
-
-    checks = table_checks(staged).collect()
-    enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
-    rows = {r["table_name"]: r["rows"] for r in checks}
-
-    for name in WAREHOUSE_TABLES:
-        _write(staged[name], f"{root}/{name}")
-    # The staging folder was made by this run under a fresh name; once every
-    # table is published it is no longer needed.  A failed run keeps it.
-    remove_run_folder(spark, staging)
+    try:
+        staged = stage_tables(spark, inputs, staging, sources)
+        checks = table_checks(staged).collect()
+        enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
+        rows = {r["table_name"]: r["rows"] for r in checks}
+        for name in WAREHOUSE_TABLES:
+            _write(staged[name], f"{root}/{name}")
+    finally:
+        # Made by this run under a fresh name, and of no use after it.
+        remove_run_folder(spark, staging)
     return spark.createDataFrame(
         [(name, rows[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint"
     )

@@ -39,6 +39,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, kind: str, name: str) -> str:
+    """Where a job keeps ``name``: below the folder that ``spark.starforge.<kind>`` names.
+
+    Without that setting it is a fresh folder of this run, so nothing is found again later.
+    """
+    folder = spark.conf.get(f"spark.starforge.{kind}", None)
+    return f"{folder.rstrip('/')}/{name}" if folder else work_dir(spark, name)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -32,8 +32,8 @@ from starforge.sources.codebook import attribute_labels
 from starforge.sources.tables import ARRIVAL_COLUMNS
 from starforge.streaming.landing import (
     batch_path,
+    finished_values,
     partition_values,
-    path_exists,
     read_batches,
     run_available,
 )
@@ -87,7 +87,7 @@ def daily_port_counts(
 
     run_available(stream, batch, f"{root}/checkpoint")
 
-    snapshots = sorted(int(v) for v in partition_values(spark, f"{root}/counts", "upto"))
+    snapshots = sorted(int(v) for v in finished_values(spark, f"{root}/counts", "upto"))
     done = snapshots[-1] if snapshots else -1
     touched, newest = set(), done
     for month in partition_values(spark, keys_root, "arrival_month"):
@@ -147,7 +147,7 @@ def dedup_records(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
         rows = df.dropDuplicates().withColumn(
             "ingest_month", F.trunc(utc_date("ingested_at"), "month")
         )
-        if path_exists(spark, out):
+        if partition_values(spark, out, "ingest_month"):
             months = [r[0] for r in rows.select("ingest_month").distinct().collect()]
             stored = spark.read.parquet(out).where(F.col("ingest_month").isin(months))
             rows = rows.join(
@@ -187,8 +187,8 @@ def upsert_latest(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
         )
 
     run_available(stream, batch, f"{root}/checkpoint")
-    batches = sorted(int(v) for v in partition_values(spark, f"{root}/versions", "batch_id"))
-    snapshots = sorted(int(v) for v in partition_values(spark, f"{root}/current", "upto"))
+    batches = sorted(int(v) for v in finished_values(spark, f"{root}/versions", "batch_id"))
+    snapshots = sorted(int(v) for v in finished_values(spark, f"{root}/current", "upto"))
     done = snapshots[-1] if snapshots else -1
     if not batches or batches[-1] <= done:
         return spark.read.parquet(f"{root}/current/upto={done}")

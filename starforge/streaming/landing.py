@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from starforge.sources.tables import ARRIVAL_RECORD_SCHEMA
 
@@ -46,22 +45,9 @@ def run_available(
     checkpoint_location: str,
     name: str | None = None,
 ) -> None:
-    """Process everything available now through ``batch_fn``, then stop.
-
-    Each micro-batch is persisted while ``batch_fn`` runs, because batch
-    functions write several outputs from it; losing the cached copy only
-    means reading the batch's files again.
-    """
-
-    def persisted(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            batch_fn(df, batch_id)
-        finally:
-            df.unpersist()
-
+    """Process everything available now through ``batch_fn``, then stop."""
     writer = (
-        stream.writeStream.foreachBatch(persisted)
+        stream.writeStream.foreachBatch(batch_fn)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
     )
@@ -78,15 +64,12 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All stored batch folders under ``root``, or None when nothing is stored yet."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All finished batch folders under ``root``, or None when nothing is stored yet."""
+    batches = finished_values(spark, root, "batch_id")
+    if not batches:
         return None
+    return spark.read.option("basePath", root).parquet(*[batch_path(root, int(b)) for b in batches])
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -115,3 +98,9 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     prefix = f"{column}="
     names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
     return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
+def finished_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Those of ``partition_values`` whose folders were written to the end."""
+    values = partition_values(spark, root, column)
+    return [v for v in values if path_exists(spark, f"{root}/{column}={v}/_SUCCESS")]

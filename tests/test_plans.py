@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starforge import jobs
-from starforge.plans import dimensions
+from starforge.plans import dimensions, fact, warehouse
 from starforge.sources.tables import arrivals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -18,9 +18,6 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "name",
     [
-        "fact_application",
-        "dim_airports",
-        "dim_visa",
         "arrivals_decoded",
         "codebook_extract",
         "html_table_extract",
@@ -34,10 +31,19 @@ def test_no_python_operators(spark, sf0001, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
+def test_no_python_operators_in_stored_tables(spark, sf0001):
+    tables = warehouse.build_dimensions(jobs._inputs(spark, sf0001))
+    keys = [tables[name] for name in ("visa", "status_flag", "arrival_mode")]
+    tables["fact"] = fact.build_fact(arrivals(spark, sf0001), *keys)
+    for name, table in tables.items():
+        assert not any(node in _plan(table) for node in PYTHON_NODES), name
+
+
 def test_fact_broadcasts_small_dimensions_at_run_time(spark, sf0001):
-    fact = jobs.fact_application(spark, sf0001)
-    fact.collect()
-    final = fact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dims = [jobs.dim_visa, jobs.dim_status_flag, jobs.dim_arrival_mode]
+    rows = fact.build_fact(arrivals(spark, sf0001), *[dim(spark, sf0001) for dim in dims])
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in final
 
