@@ -1,144 +1,230 @@
 """Masked pseudo-likelihood: how well a text's words follow from their neighbours.
 
-A small network reads the words on both sides of a position and predicts the one
+A network reads the words on both sides of a position and predicts the one
 between them; the sum of these conditional log-probabilities scores a text.
-Words are hashed to buckets.  Frequent buckets are classes of their own and the
-others share classes, so the probability of a word is that of its class in this
-context times the bucket's share of the class in the corpus.
-
-Bucket counts cover every word of the corpus.  The network is trained where the
-text is: in each round every task starts from the same weights, learns from a fixed
-share of the positions of each of its texts, and Spark averages the tasks'
-weights by the positions they saw.
+
+The counts of all distinct words are a Spark table.  A prediction first chooses a
+branch of the vocabulary and then a leaf within it.  The most frequent words are
+leaves of their own and the others share leaves by hash; both kinds grow in number
+with the square root of the distinct words, and the branches with that of the leaves.  A word that shares its leaf has the leaf's probability in
+this context times its own share of the leaf in the corpus.
+
+The network is trained where the text is: in each round every task starts from the
+same weights and learns from the positions whose turn it is, and Spark averages each
+vector over the tasks by how often they used it.  After the last round every
+position has been learned from once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.words import word_hashes
+from starforge.session import written_table
 
-BUCKET_BITS = 14
-OWN_CLASSES, SHARED_CLASSES = 96, 32
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+# Leaves of either kind for each unit of the square root of the distinct words.
+LEAVES = 4
 REACH = 3  # words on each side
 HIDDEN = 32
-
-# One position in so many is learned from in each round, and the rounds.
-TRAINING_STEP = 8
 ROUNDS = 2
+PACE = 0.1
 
 _OFFSETS = [k for k in range(-REACH, REACH + 1) if k]
-_SHAPES = ((len(_OFFSETS) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+# Each offset reads the vectors of words shifted by so many columns, which tells the offsets apart.
+_SHIFTS = [i * HIDDEN // len(_OFFSETS) for i in range(len(_OFFSETS))]
 _BLOCK = 8_192
+# Words whose counts a task gathers before it hands them on.
+_GATHERED = 1 << 22
 
 
-def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and text numbers of all words of ``texts``."""
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and text numbers of all words of ``texts``."""
     parts = list(word_hashes([t or "" for t in texts]))
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    shift = np.uint64(64 - BUCKET_BITS)
-    return np.concatenate([(h >> shift).astype(np.int64) for h, _ in parts]), np.concatenate([d for _, d in parts])
+    return np.concatenate([h for h, _ in parts]).view(np.int64), np.concatenate([d for _, d in parts])
 
 
-def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of each bucket in all texts."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: the occurrences of each distinct word of ``docs(text)``, by its hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        held, size = [], 0
         for batch in batches:
-            total += np.bincount(_words(batch["text"])[0], minlength=len(total))
-        yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
+            held.append(_words(batch["text"])[0])
+            size += len(held[-1])
+            if size >= _GATHERED:
+                yield pd.DataFrame(dict(zip(("word", "n"), np.unique(np.concatenate(held), return_counts=True), strict=True)))
+                held, size = [], 0
+        if size:
+            yield pd.DataFrame(dict(zip(("word", "n"), np.unique(np.concatenate(held), return_counts=True), strict=True)))
 
-    sums = docs.mapInPandas(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(1 << BUCKET_BITS, np.int64)
-    out[sums["bucket"]] = sums["n"]
+    return docs.select("text").mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _errors(hidden: np.ndarray, weights: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Probabilities of the classes with these ``weights``, less 1 at each row's ``target``."""
+    out = hidden @ weights.T
+    out -= out.max(1, keepdims=True)
+    np.exp(out, out=out)
+    out /= out.sum(1, keepdims=True)
+    out[np.arange(len(target)), target] -= 1
     return out
 
 
 class WindowNetwork:
-    """Class probabilities of a word given the classes of its neighbours."""
-
-    def __init__(self, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        self.classes = OWN_CLASSES + np.arange(len(counts)) % SHARED_CLASSES
-        self.classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-        known = counts + 1.0
-        self.within = np.log(known / np.bincount(self.classes, known)[self.classes])
-        rng = np.random.default_rng(3)
-        self.weights = [(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for s in _SHAPES]
-        share = np.bincount(self.classes, known)
-        self.weights[3][:] = np.log(share / share.sum())
-
-    def context(self, words: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rows of the first layer that the neighbours of the positions ``at`` select."""
-        rows = np.empty((len(at), len(_OFFSETS)), np.int64)
+    """Probabilities of a word's leaf given the words around it.
+
+    ``own`` are the words with a leaf of their own and ``own_counts`` their
+    occurrences; ``shared_counts`` are those of the leaves that the others share.
+    """
+
+    def __init__(self, own: np.ndarray, own_counts: np.ndarray, shared_counts: np.ndarray):
+        order = np.argsort(own)
+        self.own, self.shared = own[order], len(shared_counts)
+        mass = np.concatenate([own_counts[order], shared_counts])
+        # Leaves are numbered from the most frequent to the least; branches hold about equally many words of the corpus.
+        used = np.argsort(-mass, kind="stable")[: np.count_nonzero(mass)]
+        self.number = np.zeros(len(mass), np.int32)
+        self.number[used] = np.arange(len(used))
+        self.shares = np.zeros(len(used), bool)
+        self.shares[self.number[used]] = used >= len(own)
+        self.mass = mass[used]
+        before = np.cumsum(self.mass) - self.mass
+        branch = before * math.ceil(math.sqrt(len(used))) // max(1, self.mass.sum())
+        self.first = np.flatnonzero(np.diff(branch, prepend=-1))
+        self.branch = np.repeat(np.arange(len(self.first)), np.diff(self.first, append=len(used))).astype(np.int16)
+        # Vectors of the leaves as neighbours, of what lies outside a text, of the leaves as targets, and of the branches.
+        self.outside = len(used)
+        self.targets, self.branches = self.outside + 1, self.outside + 1 + len(used)
+        self.vectors = np.zeros((self.branches + len(self.first), HIDDEN), np.float32)
+        self.vectors[: self.targets] = np.random.default_rng(3).normal(0, 0.1, (self.targets, HIDDEN))
+        self.vectors[self.targets : self.branches, -1] = np.log(self.mass)
+        if len(used):
+            self.vectors[self.branches :, -1] = np.log(np.add.reduceat(self.mass, self.first))
+
+    def leaves(self, words: np.ndarray) -> np.ndarray:
+        """The leaf of each word of the corpus."""
+        if not len(words):
+            return np.zeros(0, np.int32)
+        at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
+        return self.number[np.where(self.own[at] == words, at, len(self.own) + words % self.shared)]
+
+    def context(self, leaves: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The leaves around the positions ``at``, one row for each offset."""
+        rows = np.empty((len(_OFFSETS), len(at)), np.int64)
         for i, k in enumerate(_OFFSETS):
-            near = np.clip(at + k, 0, len(words) - 1)
+            near = np.clip(at + k, 0, len(leaves) - 1)
             inside = (near == at + k) & (text[near] == text[at])
-            rows[:, i] = np.where(inside, words[near], CLASSES) + i * (CLASSES + 1)
+            rows[i] = np.where(inside, leaves[near], self.outside)
         return rows
 
-    def forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class log-probabilities."""
-        table, bias, out, prior = self.weights
-        hidden = table[rows[:, 0]] + bias
-        for i in range(1, rows.shape[1]):
-            hidden += table[rows[:, i]]
-        np.tanh(hidden, out=hidden)
-        logit = hidden @ out + prior
-        logit -= logit.max(1, keepdims=True)
-        logit -= np.log(np.exp(logit).sum(1, keepdims=True))
-        return hidden, logit
-
-    def learn(self, rows: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
+    def hidden(self, context: np.ndarray) -> np.ndarray:
+        """What the network makes of each position's neighbours; the last column is 1."""
+        out = np.zeros((context.shape[1], HIDDEN), np.float32)
+        for rows, shift in zip(context, _SHIFTS, strict=True):
+            read = self.vectors[rows]
+            out[:, shift:] += read[:, : HIDDEN - shift]
+            out[:, :shift] += read[:, HIDDEN - shift :]
+        np.tanh(out, out=out)
+        out[:, -1] = 1
+        return out
+
+    def choices(self, target: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
+        """The choices that lead to the leaves ``target``: positions, rows of the classes, and the right class of each.
+
+        First comes the branch of every position, then the leaf within each branch.
+        """
+        branch = self.branch[target]
+        yield slice(None), slice(self.branches, len(self.vectors)), branch
+        order = np.argsort(branch, kind="stable")
+        ends = np.cumsum(np.bincount(branch, minlength=len(self.first)))
+        for first, last, start, end in zip(self.first, [*self.first[1:], self.outside], [0, *ends], ends):
+            if end > start and last - first > 1:
+                part = order[start:end]
+                yield part, slice(self.targets + first, self.targets + last), target[part] - first
+
+    def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Of the leaves ``target``, each in its context."""
+        hidden, out = self.hidden(context), np.zeros(len(target))
+        for part, classes, right in self.choices(target):
+            logit = hidden[part] @ self.vectors[classes].T
+            logit -= logit.max(1, keepdims=True)
+            out[part] += logit[np.arange(len(right)), right]
+            out[part] -= np.log(np.exp(logit, out=logit).sum(1))
+        return out
+
+    def learn(self, context: np.ndarray, target: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
         """One step down the gradient, each weight at its own pace (``squares``: its gradients so far)."""
-        hidden, logit = self.forward(rows)
-        error = np.exp(logit)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.weights[2].T) * (1 - hidden * hidden)
-        first = np.zeros_like(self.weights[0])
-        for i in range(rows.shape[1]):
-            order = np.argsort(rows[:, i], kind="stable")
-            own = rows[order, i]
-            start = np.flatnonzero(np.diff(own, prepend=-1))
-            first[own[start]] += np.add.reduceat(back[order], start)
-        for w, g, s in zip(self.weights, (first, back.sum(0), hidden.T @ error, error.sum(0)), squares, strict=True):
-            s += g * g
-            w -= 0.05 * g / (np.sqrt(s) + 1e-6)
-
-
-def train(docs: DataFrame) -> WindowNetwork:
-    """A network trained on all of ``docs(text)``."""
-    network = WindowNetwork(bucket_counts(docs))
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        squares, seen = [np.zeros(s, np.float32) for s in _SHAPES], 0
-        for batch in batches:
-            words, text = _words(batch["text"])
-            words = network.classes[words]
-            at = np.random.default_rng(len(words)).permutation(np.arange(0, len(words), TRAINING_STEP))
-            for k in range(0, len(at), 512):
-                part = at[k : k + 512]
-                network.learn(network.context(words, text, part), words[part], squares)
-            seen += len(at)
-        flat = np.concatenate([w.ravel() for w in network.weights]).astype(float)
-        yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * seen, "seen": seen})
-
-    for _ in range(ROUNDS):
-        tasks = docs.mapInPandas(learn, "at int, value double, seen bigint")
-        mean = tasks.groupBy("at").agg((F.sum("value") / F.nullif(F.sum("seen"), F.lit(0))).alias("value")).toPandas()
-        flat = mean.sort_values("at")["value"].to_numpy(np.float32)
-        if len(flat) and np.isfinite(flat).all():
-            ends = np.cumsum([int(np.prod(s)) for s in _SHAPES])
-            network.weights = [w.reshape(s) for w, s in zip(np.split(flat, ends[:-1]), _SHAPES, strict=True)]
+        hidden = self.hidden(context)
+        gradient, back = np.zeros_like(self.vectors), np.zeros_like(hidden)
+        for part, classes, right in self.choices(target):
+            error = _errors(hidden[part], self.vectors[classes], right)
+            gradient[classes] = error.T @ hidden[part]
+            back[part] += error @ self.vectors[classes]
+            uses[classes] += len(right)
+        back *= 1 - hidden * hidden
+        near, columns, moved = context.ravel(), back.T.astype(float), np.empty(context.shape)
+        for c in range(HIDDEN):
+            for i, shift in enumerate(_SHIFTS):
+                moved[i] = columns[(c + shift) % HIDDEN]
+            gradient[: self.targets, c] = np.bincount(near, moved.ravel(), self.targets)
+        uses[: self.targets] += np.bincount(near, minlength=self.targets)
+        squares += gradient * gradient
+        gradient /= np.sqrt(squares) + 1e-6
+        gradient *= PACE
+        self.vectors -= gradient
+
+
+def new_network(counts: DataFrame) -> WindowNetwork:
+    """An untrained network for the words of ``counts(word, n)``: it knows how frequent they are."""
+    leaves = max(1, math.ceil(LEAVES * math.sqrt(counts.count())))
+    own = counts.orderBy(F.desc("n"), "word").limit(leaves).toPandas()
+    sums = counts.groupBy(F.pmod("word", F.lit(leaves)).alias("leaf")).agg(F.sum("n").alias("n")).toPandas()
+    words, n = own["word"].to_numpy(np.int64), own["n"].to_numpy(np.int64)
+    shared = np.zeros(leaves, np.int64)
+    shared[sums["leaf"].to_numpy(np.int64)] = sums["n"]
+    np.subtract.at(shared, words % leaves, n)
+    return WindowNetwork(words, n, shared)
+
+
+def train(docs: DataFrame, counts: DataFrame) -> WindowNetwork:
+    """A network that has learned from every position of ``docs(text)`` once."""
+    network = new_network(counts)
+    # A step changes the whole network, so it takes more positions for a larger one.
+    step = min(_BLOCK, max(256, len(network.vectors) // 4))
+    columns = [f"v{i}" for i in range(HIDDEN)]
+
+    def learner(turn: int):
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            squares, uses = np.zeros_like(network.vectors), np.zeros(len(network.vectors), np.int64)
+            for batch in batches:
+                words, text = _words(batch["text"])
+                leaves, at = network.leaves(words), np.arange(turn, len(words), ROUNDS)
+                steps = -(-len(at) // step)
+                for k in range(steps):  # each step has positions from all over the batch
+                    part = at[k::steps]
+                    network.learn(network.context(leaves, text, part), leaves[part], squares, uses)
+            rows = np.flatnonzero(uses)
+            out = pd.DataFrame(network.vectors[rows] * uses[rows, None].astype(np.float32), columns=columns)
+            out.insert(0, "uses", uses[rows])
+            out.insert(0, "row", rows)
+            yield out
+
+        return learn
+
+    for turn in range(ROUNDS):
+        schema = "row int, uses bigint, " + ", ".join(f"{c} float" for c in columns)
+        tasks = docs.select("text").mapInPandas(learner(turn), schema)
+        sums = tasks.groupBy("row").agg(F.sum("uses").alias("uses"), *(F.sum(c).alias(c) for c in columns)).toArrow().to_pandas()
+        network.vectors[sums["row"]] = sums[columns].to_numpy() / sums[["uses"]].to_numpy()
     return network
 
 
@@ -150,20 +236,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count as empty, and repeated rows get the same score.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    network = train(docs.select("text"))
+    counts = written_table(word_counts(docs))
+    network = train(docs, counts)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bucket, text = _words(batch["text"])
-            words, total = network.classes[bucket], np.zeros(len(batch))
+            words, text = _words(batch["text"].to_pylist())
+            leaves, total = network.leaves(words), np.zeros(len(batch))
             for k in range(0, len(words), _BLOCK):
                 at = np.arange(k, min(k + _BLOCK, len(words)))
-                _, logit = network.forward(network.context(words, text, at))
-                fit = logit[np.arange(len(at)), words[at]] + network.within[bucket[at]]
+                fit = network.log_probability(network.context(leaves, text, at), leaves[at])
                 total += np.bincount(text[at], fit, minlength=len(batch))
-            n = np.bincount(text, minlength=len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": n, "log_likelihood": total})
+            sharing = network.shares[leaves]
+            total -= np.bincount(text[sharing], np.log(network.mass[leaves[sharing]]), minlength=len(batch))
+            ends = np.cumsum(np.bincount(text[sharing], minlength=len(batch)))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"],
+                "n_words": np.bincount(text, minlength=len(batch)),
+                "fit": total,
+                "sharing": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), words[sharing]),
+            })
 
-    return docs.mapInPandas(score, "doc_id bigint, n_words bigint, log_likelihood double").withColumn(
-        "per_word", F.col("log_likelihood") / F.nullif("n_words", F.lit(0))
+    fits = docs.mapInArrow(score, "doc_id bigint, n_words bigint, fit double, sharing array<bigint>")
+    fits = written_table(fits.withColumn("row", F.monotonically_increasing_id()))
+    # Words that share a leaf: their counts come from the table of all words.
+    known = fits.select("row", F.explode("sharing").alias("word")).join(counts, "word")
+    shares = known.groupBy("row").agg(F.sum(F.log("n")).alias("share"))
+    total = F.col("fit") + F.coalesce("share", F.lit(0.0))
+    return fits.join(shares, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), (total / F.nullif("n_words", F.lit(0))).alias("per_word")
     )
