@@ -7,8 +7,8 @@ rounded in pairs: the words two documents still compete for move from one to
 the other at random until one of them is taken or left, and the other goes on to
 the next pair.  The source's words stay what they were, so a source misses its
 target by less than one document, and each document is taken with its
-own probability.  What the last document adds or lacks is made up by changing a
-few others, so that short sources come near their targets too.
+own probability.  What the last document adds or lacks is made up by changing
+others of its source, so that short sources come near their targets too.
 
 The pairs form a reduction tree.  Shards of a source are rounded on their own
 and leave one document each, which meet in the next level's shards, so a source
@@ -30,6 +30,10 @@ WEIGHTS = (5, 2, 1)
 # Documents that one shard of the reduction tree rounds.
 SHARD_ROWS = 1_000
 
+# Documents that may change to make up for a source's last one: so many, and more
+# if that one is long, to hold so many times the words that it adds or lacks.
+SPARE_ROWS, SPARE_WORDS = 1_000, 4
+
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``(source, source_size, target, documents)`` from ``sizes(source, size)``.
@@ -91,18 +95,52 @@ def round_pairs(fraction: np.ndarray, size: np.ndarray, seed: list[int]) -> np.n
     return np.array(p)
 
 
-def settle(before: np.ndarray, after: np.ndarray, size: np.ndarray, seed: list[int]) -> np.ndarray:
-    """Round what ``round_pairs`` left of ``before``, and even out the words that this moves."""
-    out = np.where((after > 0) & (after < 1), np.random.default_rng([*seed, 1]).random() < after, after)
-    excess = float(((out - after) * size).sum())
-    free = (before > 0) & (before < 1) & (out == after)
+def even_out(taken: np.ndarray, size: np.ndarray, excess: float) -> np.ndarray:
+    """Take or leave documents, long ones first, as long as that brings ``excess`` nearer to 0."""
+    out = taken.copy()
     for i in np.argsort(-size, kind="stable"):
         moved = (1 - 2 * out[i]) * size[i]
-        if free[i] and abs(excess + moved) < abs(excess):
+        if abs(excess + moved) < abs(excess):
             out[i], excess = 1 - out[i], excess + moved
     return out
 
 
+def settle_last(done: DataFrame) -> DataFrame:
+    """Round the document that each source has left, and even out the words that this moves.
+
+    The other documents that may change are drawn by hash from those whose change
+    helps.  Their number follows from the words to make up for, not from the source's
+    documents or from other sources.
+    """
+    draw = lambda seed: F.pmod(F.xxhash64("doc_id", "text_hash", "size", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    between = (F.col("fraction") > 0) & (F.col("fraction") < 1)
+    up = (draw(1) < F.col("fraction")).cast("double")
+    last = done.where(between).select(
+        F.col("source").alias("_source"), ((up - F.col("fraction")) * F.col("size")).alias("excess")
+    )
+    # All documents with words began with the same fraction.
+    share = F.col("target") / F.col("source_size")
+    share = share - F.floor(share)
+    surplus = F.col("excess") > 0
+    helping = F.col("documents") * F.when(surplus, share).otherwise(1 - share)
+    wanted = SPARE_ROWS + SPARE_WORDS * F.abs("excess") * F.col("documents") / F.col("source_size")
+    spare = (F.col("size") > 0) & (F.col("fraction") == surplus.cast("double")) & (draw(2) * helping < wanted)
+    marked = (
+        done.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("spare", F.coalesce(~between & spare, F.lit(False)))
+        .withColumn("fraction", F.when(between, up).otherwise(F.col("fraction")))
+        .drop("_source")
+    )
+
+    def change(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["text_hash", "doc_id"], kind="stable", ignore_index=True)
+        rows["fraction"] = even_out(rows["fraction"].to_numpy(), rows["size"].to_numpy(), rows["excess"][0])
+        return rows
+
+    changed = marked.where("spare").groupBy("source").applyInPandas(change, marked.schema)
+    return marked.where(~F.col("spare")).unionByName(changed)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """How often the mix takes each row of ``docs(doc_id, text, source)``.
 
@@ -129,35 +167,30 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
         .withColumn("copies", F.floor(copies).cast("double"))
         .withColumn("fraction", copies - F.col("copies"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), shards))
-        .drop("_source", "documents")
+        .drop("_source")
     )
     most = targets.agg(F.max("documents")).first()[0] or 0
     schema = rows.schema
 
-    def pair_up(last: bool):
-        def paired(shard: pd.DataFrame) -> pd.DataFrame:
-            shard = shard.sort_values(["text_hash", "doc_id"], kind="stable", ignore_index=True)
-            fraction, size = shard["fraction"].to_numpy(), shard["size"].to_numpy()
-            seed = [int(shard["shard"][0]), len(shard), int(size.sum())]
-            rounded = round_pairs(fraction, size, seed)
-            shard["fraction"] = settle(fraction, rounded, size, seed) if last else rounded
-            shard["shard"] //= SHARD_ROWS
-            return shard
-
-        return paired
+    def pair_up(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["text_hash", "doc_id"], kind="stable", ignore_index=True)
+        fraction, size = shard["fraction"].to_numpy(), shard["size"].to_numpy()
+        shard["fraction"] = round_pairs(fraction, size, [int(shard["shard"][0]), len(shard), int(size.sum())])
+        shard["shard"] //= SHARD_ROWS
+        return shard
 
     done, shards_left = None, -(-most // SHARD_ROWS)
     between = (F.col("fraction") > 0) & (F.col("fraction") < 1)
     while True:
         last = shards_left <= 1
-        rows = reliable_checkpoint(rows.groupBy("source", "shard").applyInPandas(pair_up(last), schema))
+        rows = reliable_checkpoint(rows.groupBy("source", "shard").applyInPandas(pair_up, schema))
         settled = rows if last else rows.where(~between)
         done = settled if done is None else done.unionByName(settled)
         if last:
             break
         rows, shards_left = rows.where(between), -(-shards_left // SHARD_ROWS)
     total = (F.col("copies") + F.col("fraction")).cast("bigint")
-    return done.select(
+    return settle_last(done).select(
         "doc_id", "text_hash", "source", "size", "source_size", "target",
         total.alias("copies"), (total * F.col("size")).alias("taken"),
     )
