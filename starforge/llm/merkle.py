@@ -49,27 +49,45 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
+def _differing(old: Column, new: Column) -> Column:
+    """``array<struct<at, old, new>>``: the children in which two nodes differ.
+
+    What both begin and end with is the same; between, children are compared by position.
+    """
+    # 0 if all are equal; the shorter one's missing children are NULL and equal to none.
+    first = lambda a, b: F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+    shorter = F.least(F.size(old), F.size(new))
+    head = F.when(first(old, new) == 0, shorter).otherwise(first(old, new) - 1)
+    tail = F.least(first(F.reverse(old), F.reverse(new)) - 1, shorter - head)
+    tail = F.greatest(tail, F.lit(0))
+    between = lambda x: F.slice(x, head + 1, F.size(x) - head - tail)
+    pairs = F.zip_with(between(old), between(new), lambda x, y: F.struct(x.alias("old"), y.alias("new")))
+    placed = F.transform(pairs, lambda x, i: F.struct((head + i).alias("at"), x["old"].alias("old"), x["new"].alias("new")))
+    return F.filter(placed, lambda x: ~x["old"].eqNullSafe(x["new"]))
+
+
 def changed_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     """``(doc_id, section, paragraph)``: where texts of ``after`` differ from those of ``before``.
 
     Both have unique ``doc_id`` and ``text``.  Texts with equal roots are settled by
-    them, sections with equal hashes by those, and only the others are
-    opened.  Numbers count from 0 in ``after``; a text that is new differs everywhere, and
-    removed paragraphs leave no row.
+    them, equal sections by their hashes, and only the others are opened.  Numbers
+    count from 0.  A place is reported if the texts have different paragraphs there or
+    only one of them has any, so removed and moved paragraphs count too; a text
+    that only one table has differs everywhere.
     """
-    node = lambda df: df.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("tree")).select(
-        "doc_id", root(F.col("tree")).alias("root"), paragraph_hashes(F.col("tree")).alias("sections")
+    node = lambda df, name: df.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("tree")).select(
+        "doc_id", root(F.col("tree")).alias(f"{name}_root"), paragraph_hashes(F.col("tree")).alias(name)
+    )
+    changed = node(after, "new").join(node(before, "old"), "doc_id", "full").where(
+        ~F.col("new_root").eqNullSafe(F.col("old_root"))
     )
-    old = node(before).select("doc_id", F.col("root").alias("old_root"), F.col("sections").alias("old"))
-    changed = node(after).join(old, "doc_id", "left").where(~F.col("root").eqNullSafe(F.col("old_root")))
-    sections = changed.select(
-        "doc_id", F.coalesce("old", F.array().cast("array<array<bigint>>")).alias("old"),
-        F.posexplode("sections").alias("section", "paragraphs"),
-    ).where(~F.array_contains("old", F.col("paragraphs")))
+    none = lambda kind: F.array().cast(kind)
+    opened = lambda kind: _differing(F.coalesce("old", none(kind)), F.coalesce("new", none(kind)))
+    sections = changed.select("doc_id", F.explode(opened("array<array<bigint>>")).alias("s"))
     return (
-        sections.select("doc_id", "section", F.flatten("old").alias("old"), F.posexplode("paragraphs").alias("paragraph", "hash"))
-        .where(~F.array_contains("old", F.col("hash")))
-        .select("doc_id", "section", "paragraph")
+        sections.select("doc_id", F.col("s.at").alias("section"), "s.old", "s.new")
+        .select("doc_id", "section", F.explode(opened("array<bigint>")).alias("p"))
+        .select("doc_id", "section", F.col("p.at").alias("paragraph"))
     )
 
 
