@@ -17,7 +17,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, over fingerprints of 3-word shingles."""
-    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents")).drop("group_key")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,10 +117,15 @@ def link_parts(parts: DataFrame) -> DataFrame:
         F.struct("kind", "start", "end", "weak", role.alias("role")).alias("a"),
     )
     late = parts.select(
-        "doc_id", "text_key", F.floor(F.col("start") / SCOPE).alias("scope"),
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.floor(F.col("start") / SCOPE).alias("_scope"),
         F.struct("kind", "start", "end", "weak", role.alias("role")).alias("b"),
     )
-    near = early.join(late, ["doc_id", "text_key", "scope"]).where(
+    same = (
+        F.col("doc_id").eqNullSafe(F.col("_id"))
+        & (F.col("text_key") == F.col("_key"))
+        & (F.col("scope") == F.col("_scope"))
+    )
+    near = early.join(late, same).where(
         (F.col("b.start") >= F.col("a.end"))
         & (F.col("b.start") - F.col("a.end") <= SCOPE)
         & (F.col("a.role") != F.col("b.role"))

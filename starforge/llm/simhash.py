@@ -143,13 +143,14 @@ def linked_groups(points: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarra
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id, text_hash)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, fingerprint, component_id, text_hash, group_key)`` for every row of ``docs(doc_id, text)``.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked, and
     ``component_id`` is the least ``doc_id`` reachable over links.  ``fingerprint``
     is 16 hexadecimal digits.  Texts without words (and NULL texts) have the
     fingerprint zero and are linked like any other.  A row without id keeps
-    its place in the result and takes its group's least id.
+    its place in the result and takes its group's least id.  ``group_key`` tells
+    groups apart also where they have no id or the same least one.
     """
     prints = reliable_checkpoint(fingerprints(docs, shingle_words))
     nodes = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -186,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
         "group", F.coalesce("group", "fingerprint")
     )
     least = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    classes = reliable_checkpoint(named.join(least, "group").select("fingerprint", "component_id"))
+    classes = reliable_checkpoint(named.join(least, "group").select("fingerprint", "component_id", F.col("group").alias("group_key")))
     return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash",
+        "group_key",
     )
