@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import licenses, likelihood, lines, merkle, mixing, packing, quality, rules, secrets, simhash, topk
+from starforge.llm import licenses, likelihood, lines, merkle, mixing, packing, phrases, quality, rules, secrets, simhash, topk
 from starforge.sources.tables import read_table
 
 
@@ -69,3 +69,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the quality rules for every document, and whether it is kept."""
     return rules.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
