@@ -15,6 +15,7 @@ from starforge.functions.codes import (
     size_class,
     split_coordinate,
     strict_date,
+    text_number,
     truncate_int,
     truncate_long,
     utc_date,
@@ -31,6 +32,7 @@ __all__ = [
     "size_class",
     "split_coordinate",
     "strict_date",
+    "text_number",
     "truncate_int",
     "truncate_long",
     "utc_date",

@@ -21,6 +21,10 @@ _MIN_DAY = (_dt.date(1, 1, 1) - SAS_EPOCH).days
 _MAX_DAY = (_dt.date(9999, 12, 31) - SAS_EPOCH).days
 
 
+# A decimal number with or without exponent; white space around it is ignored.
+_NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,6 +43,15 @@ def whole_number_text(c: Column | str) -> Column:
     return not_nan(c).try_cast("long").cast("string")
 
 
+def text_number(c: Column | str) -> Column:
+    """Decimal text as a double, else NULL.
+
+    Unlike a plain cast this takes no type suffix (``12d``), ``NaN`` or ``Infinity`` for a number.
+    """
+    c = _col(c)
+    return F.when(F.regexp_like(c, F.lit(_NUMBER)), c.try_cast("double"))
+
+
 def truncate_long(c: Column | str) -> Column:
     """A double rounded toward zero as a 64-bit integer; NULL when unreadable."""
     return not_nan(c).try_cast("long")
@@ -69,7 +82,7 @@ def strict_date(c: Column | str, pattern: str) -> Column:
     """
     c = _col(c)
     return F.when(
-        F.regexp_like(c, F.lit("^[0-9]{8}$")), F.try_to_date(c, pattern)
+        F.regexp_like(c, F.lit(r"\A[0-9]{8}\z")), F.try_to_date(c, pattern)
     )
 
 
@@ -84,7 +97,7 @@ def utc_date(ts: Column | str) -> Column:
 def digits_only_long(c: Column | str) -> Column:
     """Text made only of digits as a 64-bit integer, else NULL (``XM01``)."""
     c = _col(c)
-    return F.when(F.regexp_like(c, F.lit("^[0-9]+$")), c.try_cast("long"))
+    return F.when(F.regexp_like(c, F.lit(r"\A[0-9]+\z")), c.try_cast("long"))
 
 
 def region_suffix(c: Column | str) -> Column:
@@ -111,7 +124,7 @@ def split_coordinate(c: Column | str, index: int) -> Column:
     A missing or non-numeric part gives NULL.
     """
     parts = F.split(_col(c), ", ")
-    return F.try_element_at(parts, F.lit(index + 1)).try_cast("float")
+    return text_number(F.try_element_at(parts, F.lit(index + 1))).cast("float")
 
 
 def normalize_name(c: Column | str) -> Column:

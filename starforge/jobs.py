@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling, quality
-from starforge.plans import analytics, climate, dimensions, fact, forecast, records, travellers, warehouse
+from starforge.plans import analytics, climate, cube, dimensions, fact, forecast, history, ports, presence, records
+from starforge.plans import revisions, travellers, warehouse
 from starforge.session import job_dir, work_dir
 from starforge.sources import code_lists, codebook, html_tables, staging
 from starforge.sources.tables import ARRIVAL_DOUBLE_COLUMNS, RAW_TABLES, read_table, table_path
@@ -212,6 +213,24 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekday_pattern(read_arrivals(spark, data_dir))
 
 
+def travellers_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travellers arriving, departing and present per state and day."""
+    return presence.travellers_present(read_arrivals(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals with all subtotals over month, port, visa category and residence country, stored for dashboards."""
+    path = f"{work_dir(spark, 'dashboard')}/arrivals_cube"
+    cube.arrivals_cube(read_arrivals(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def port_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admission port with the airports of its city."""
+    airports = dimensions.build_airports(read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir))
+    return ports.port_airports(dimensions.build_port(_entries(spark, data_dir)), airports)
+
+
 def gender_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by visa category and gender."""
     return analytics.gender_by_visa(read_arrivals(spark, data_dir))
@@ -275,12 +294,12 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     entries = _entries(spark, data_dir)
-    ports = dimensions.build_port(entries).select(F.col("admission_port_code").alias("code"))
+    port_codes = dimensions.build_port(entries).select(F.col("admission_port_code").alias("code"))
     countries = dimensions.build_origin_country(entries).select(
         F.col("origin_country_code").alias("code")
     )
     states = dimensions.build_states(_pages(spark, data_dir)).select(F.col("state_code").alias("code"))
-    return ports, countries, states
+    return port_codes, countries, states
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +308,7 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The quarantine table is written under a fresh folder of the shared
     checkpoint folder and returned as stored.
     """
-    ports, countries, states = _valid_codes(spark, data_dir)
-    _, quarantine = records.validate_records(read_arrivals(spark, data_dir), ports, countries, states)
+    _, quarantine = records.validate_records(read_arrivals(spark, data_dir), *_valid_codes(spark, data_dir))
     path = f"{work_dir(spark, 'quarantine')}/quarantine"
     quarantine.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -301,6 +319,23 @@ def bucket_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.bucket_unknown_codes(read_arrivals(spark, data_dir), _entries(spark, data_dir))
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every arrival record with its period of validity, as stored."""
+    path = f"{work_dir(spark, 'history')}/record_history"
+    history.store_history(history.record_history(read_arrivals(spark, data_dir)), path)
+    return history.read_history(spark, path)
+
+
+def codebook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that the current codebook adds, removes or relabels, and the arrivals that have them."""
+    return revisions.codebook_changes(read_table(spark, data_dir, "codebook_texts"), read_arrivals(spark, data_dir))
+
+
+def labels_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival record with the labels of the codebook in force when it landed."""
+    return revisions.labels_as_of_landing(read_arrivals(spark, data_dir), read_table(spark, data_dir, "codebook_texts"))
+
+
 def arrivals_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival record with codebook labels beside its codes."""
     return records.decode_records(read_arrivals(spark, data_dir), _entries(spark, data_dir))

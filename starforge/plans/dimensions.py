@@ -18,6 +18,7 @@ from starforge.functions import (
     size_class,
     split_coordinate,
     strict_date,
+    text_number,
     whole_number_text,
 )
 from starforge.operators.keys import assign_dense_ids
@@ -283,8 +284,8 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
         F.year(day).alias("year"),
         F.month(day).alias("month"),
     ).agg(
-        F.avg(_number("AverageTemperature")).alias("average_temperature"),
-        F.avg(_number("AverageTemperatureUncertainty")).alias(
+        F.avg(text_number("AverageTemperature")).alias("average_temperature"),
+        F.avg(text_number("AverageTemperatureUncertainty")).alias(
             "average_temperature_uncertainty"
         ),
     )
@@ -303,11 +304,6 @@ def build_temperature(city_temperatures: DataFrame) -> DataFrame:
     )
 
 
-def _number(column: str) -> Column:
-    """A text column as double; NULL for what is no number, the text ``NaN`` included."""
-    return F.nullif(F.col(column).try_cast("double"), F.lit(float("nan")))
-
-
 def build_demographic(
     city_demographics: DataFrame, city_key: tuple[str, ...] | None = ("city", "state_code")
 ) -> DataFrame:
@@ -321,11 +317,11 @@ def build_demographic(
     measures = DEMOGRAPHIC_SUMS + DEMOGRAPHIC_MEANS
     if city_key is None:
         cities = city_demographics.select(
-            "state_code", *[_number(m).alias(m) for m in measures]
+            "state_code", *[text_number(m).alias(m) for m in measures]
         )
     else:
         cities = city_demographics.groupBy(*city_key).agg(
-            *[F.max(_number(m)).alias(m) for m in measures]
+            *[F.max(text_number(m)).alias(m) for m in measures]
         )
     return cities.groupBy("state_code").agg(
         *[F.sum(m).try_cast("bigint").alias(m) for m in DEMOGRAPHIC_SUMS],
@@ -392,7 +388,7 @@ def build_airports(
         F.col("_country_name").alias("country"),
         F.col("continent").alias("continent_code"),
         F.col("_continent_name").alias("continent"),
-        F.col("elevation_ft").try_cast("float").alias("elevation_ft"),
+        text_number("elevation_ft").cast("float").alias("elevation_ft"),
         split_coordinate("coordinates", 1).alias("latitude"),
         split_coordinate("coordinates", 0).alias("longitude"),
     )

@@ -16,7 +16,7 @@ from starforge.operators.linkage import connected_components
 def traveller_edges(arrivals: DataFrame) -> DataFrame:
     """``(node, link)``: each record id with each identifier it carries."""
     person = F.when(
-        F.regexp_like(F.col("insnum"), F.lit("^[0-9]+$")), F.concat(F.lit("ins:"), F.col("insnum"))
+        F.regexp_like(F.col("insnum"), F.lit(r"\A[0-9]+\z")), F.concat(F.lit("ins:"), F.col("insnum"))
     )
     admission = F.when(
         F.col("admnum").isNotNull(), F.concat(F.lit("adm:"), F.col("admnum").cast("string"))

@@ -189,15 +189,16 @@ def write_partitioned_temperature(
 ) -> DataFrame:
     """Store country_temperature_evolution partitioned by country; read it back.
 
-    One folder per country lets readers prune by country.  Rows are range
+    One folder per country (``country_key``, the country's name) lets readers prune by country.
+    The country stays a column too, since a folder name can't hold an empty one.  Rows are range
     partitioned by (country, year, month) first: a country holding a large
     share of the rows spreads over several tasks, small countries share one,
-    so files stay few and no task holds a hot country alone.  The read-back
-    uses the declared schema, so country values are never re-typed by
-    partition inference.  Returns the stored table.
+    so files stay few and no task holds a hot country alone.  Returns the
+    stored table as read back.
     """
     ranged = temperature.repartitionByRange("country", "year", "month")
-    ranged.write.mode("overwrite").partitionBy("country").parquet(path)
+    keyed = ranged.withColumn("country_key", F.when(F.col("country") == "", "(none)").otherwise(F.col("country")))
+    keyed.write.mode("overwrite").partitionBy("country_key").parquet(path)
     return spark.read.schema(temperature.schema).parquet(path).select(*temperature.columns)
 
 
