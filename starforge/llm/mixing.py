@@ -96,12 +96,19 @@ def round_pairs(fraction: np.ndarray, size: np.ndarray, seed: list[int]) -> np.n
 
 
 def even_out(taken: np.ndarray, size: np.ndarray, excess: float) -> np.ndarray:
-    """Take or leave documents, long ones first, as long as that brings ``excess`` nearer to 0."""
+    """Take or leave documents until ``excess`` is as near to 0 as they bring it.
+
+    Long ones go first, but none that is longer than what is still to make up for, so there is
+    always a shorter one for the rest; at the end one more changes if that comes nearer.
+    """
     out = taken.copy()
     for i in np.argsort(-size, kind="stable"):
-        moved = (1 - 2 * out[i]) * size[i]
-        if abs(excess + moved) < abs(excess):
-            out[i], excess = 1 - out[i], excess + moved
+        if size[i] <= abs(excess) and (1 - 2 * out[i]) * excess < 0:
+            out[i], excess = 1 - out[i], excess + (1 - 2 * out[i]) * size[i]
+    rest = np.where((1 - 2 * out) * excess < 0, np.abs(abs(excess) - size), np.inf)
+    if len(rest) and rest.min() < abs(excess):
+        i = rest.argmin()
+        out[i] = 1 - out[i]
     return out
 
 
