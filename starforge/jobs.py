@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling, quality
-from starforge.plans import analytics, climate, cube, dimensions, fact, forecast, history, ports, presence, records
+from starforge.plans import analytics, climate, cube, dimensions, fact, forecast, history, layout, ports, presence, records
 from starforge.plans import revisions, travellers, warehouse
 from starforge.session import job_dir, work_dir
 from starforge.sources import code_lists, codebook, html_tables, staging
 from starforge.sources.tables import ARRIVAL_DOUBLE_COLUMNS, RAW_TABLES, read_table, table_path
 from starforge.sources.tables import arrivals as read_arrivals
 from starforge.streaming import jobs as streams
-from starforge.streaming import landing
+from starforge.streaming import landing, ledger
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,6 +492,13 @@ def partitioned_temperature_write(spark: SparkSession, data_dir: str) -> DataFra
     return warehouse.rows_per_country(stored)
 
 
+def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact stored for filters on port or arrival date; files that each value's filter reads."""
+    path, columns = f"{work_dir(spark, 'layout')}/{warehouse.FACT_TABLE}", ("admission_port_code", "arrival_date")
+    layout.write_for_two_filters(fact_application(spark, data_dir), path, *columns)
+    return layout.files_per_value(spark.read.parquet(path), columns)
+
+
 def stage_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed arrival records as a typed staging table with uniform missing values."""
     return staging.stage_arrival_records(
@@ -526,6 +533,11 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.upsert_latest(spark, _landing(spark, data_dir), job_dir(spark, "state", "upsert"))
 
 
+def port_month_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival figures per port and month after every landed file that changed them."""
+    return ledger.port_month_ledger(spark, _landing(spark, data_dir), job_dir(spark, "state", "ledger"))
+
+
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows land after their arrival, per landing file."""
     return streams.landing_lateness(read_arrivals(spark, data_dir))

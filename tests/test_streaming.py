@@ -27,7 +27,7 @@ def land(folder: str, name: str, rows: list[dict], order: int) -> None:
     os.makedirs(folder, exist_ok=True)
     columns = sorted({k for r in rows for k in r})
     types = {
-        "cicid": pa.float64(), "i94visa": pa.float64(), "arrdate": pa.float64(),
+        "cicid": pa.float64(), "i94visa": pa.float64(), "arrdate": pa.float64(), "depdate": pa.float64(),
         "ingested_at": pa.timestamp("us", tz="UTC"),
     }
     arrays = {c: pa.array([r.get(c) for r in rows], type=types.get(c, pa.string())) for c in columns}
