@@ -1,6 +1,6 @@
 """Line deduplication with an exact set-similarity join.
 
-A line is the set of its tokens, its runs of ``TOKEN_WORDS`` words.  Two sets with a
+A line is the set of its tokens, its runs of ``TOKEN_WORDS`` words; a shorter line is one token.  Two sets with a
 Jaccard similarity of at least ``SIMILARITY`` must share a token among the rarest few
 of each, so only those, the prefix, are joined:
 
@@ -9,7 +9,7 @@ of each, so only those, the prefix, are joined:
 * a shared prefix token makes two sets candidates if their sizes, and what can
   still be shared behind that token, allow the similarity (length and
   positional filters);
-* candidates are verified on the tokens of their lines.
+* candidates are verified on the tokens of their lines, which are made again for these lines only.
 
 Copies of one line in thousands of variants would give a quadratic number of
 candidates.  So each token's sets are first compared with the earliest of them
@@ -32,12 +32,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.words import SPACED, word_hashes
+from starforge.llm.words import SPACED, in_bitmap, key_bitmap, word_hashes
 from starforge.session import written_table
 
 SIMILARITY = 0.8
 
-# Words of a token; lines with fewer say too little to be copies.
+# Words of a token.
 TOKEN_WORDS = 5
 
 # Tokens are counted in this many hash buckets, so the counts' size is fixed.
@@ -56,9 +56,17 @@ def _runs(lines: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         run = np.zeros(n, np.uint64)
         for k in range(TOKEN_WORDS):
             run = (run ^ (run >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word[k : k + n]
-        run ^= run >> np.uint64(32)
         whole = of[:n] == of[len(of) - n :]
-        return run[whole], of[:n][whole]
+        # All words of a line with fewer, and their number, are its one token.
+        first = np.flatnonzero(np.diff(of, prepend=-1))
+        size = np.diff(first, append=len(of))
+        first, size = first[size < TOKEN_WORDS], size[size < TOKEN_WORDS]
+        short = size.astype(np.uint64)
+        for k in range(TOKEN_WORDS - 1):
+            longer = size > k
+            short[longer] = (short[longer] ^ (short[longer] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word[first[longer] + k]
+        run, of = np.concatenate([run[whole], short]), np.concatenate([of[:n][whole], of[first]])
+        return run ^ (run >> np.uint64(32)), of
 
     held, numbers = [], []
     for words, line in word_hashes([(t or "").lower() for t in lines], SPACED):
@@ -100,18 +108,24 @@ def token_counts(lines: DataFrame) -> bytes:
     return bytes(out)
 
 
-def line_sets(lines: DataFrame, counts: bytes, prefix_only: bool = True) -> DataFrame:
-    """``lines`` with ``set_key``, ``n`` and ``tokens`` instead of ``text``, without lines of too few words.
+def line_sets(lines: DataFrame, counts: bytes, wanted: tuple[int, np.ndarray] | None = None) -> DataFrame:
+    """``lines`` with ``set_key``, ``n`` and ``tokens`` instead of ``text``, without lines that have no words.
 
     ``tokens`` are the ``n`` different tokens of a line in order of rarity, the same order in
     all lines, or only its prefix: those of which similar sets share one.  A token is
     a long, its frequency above 56 bits of its hash.
+
+    With a bitmap ``wanted``, only lines whose ``place`` it has are returned, with all their tokens.
     """
+    prefix_only, wanted = wanted is None, lines.sparkSession.sparkContext.broadcast(wanted)
     others = [c for c in lines.columns if c != "text"]
     rank = np.frombuffer(counts, np.uint8).astype(np.uint64) << np.uint64(56)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not prefix_only:
+                place = batch.column("place").to_numpy(zero_copy_only=False).view(np.uint64)
+                batch = batch.filter(pa.array(in_bitmap(place, wanted.value)))
             for tokens, line in _runs(batch.column(len(others)).to_pylist()):
                 tokens = rank[tokens % np.uint64(_BUCKETS)] | (tokens >> np.uint64(8))
                 order = np.lexsort((tokens, line))
@@ -139,13 +153,20 @@ def line_sets(lines: DataFrame, counts: bytes, prefix_only: bool = True) -> Data
     return lines.select(*others, "text").mapInArrow(tokenize, ", ".join(kinds))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, counts: bytes) -> DataFrame:
-    """The set keys ``late`` of ``pairs(early, late)`` whose sets are similar enough."""
+def _place(row: str) -> Column:
+    return F.xxhash64(f"{row}doc_id", f"{row}line")
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, counts: bytes) -> DataFrame:
+    """The set keys ``late`` of ``pairs(early, late, places)`` whose sets are similar enough.
+
+    ``places`` are those of a line of either set in ``lines``.  Texts are large, so no line is shuffled to
+    find these: every task picks them by a bitmap of all places.
+    """
     pairs = written_table(pairs.distinct())
-    keys = pairs.select(F.explode(F.array("early", "late")).alias("set_key")).distinct()
-    places = written_table(sets.join(keys, "set_key").select("set_key", "first.doc", "first.line"))
-    lines = texts.join(places, "doc").select(F.element_at(F.split("text", "\n"), F.col("line") + 1).alias("text"))
-    known = written_table(line_sets(lines, counts, prefix_only=False).dropDuplicates(["set_key"]))
+    wanted = key_bitmap(pairs.select(F.explode("places").alias("key")))
+    own = line_sets(lines.select(_place("").alias("place"), "text"), counts, wanted).drop("place")
+    known = written_table(own.dropDuplicates(["set_key"]))
     both = pairs.join(known.select(F.col("set_key").alias("early"), F.col("tokens").alias("a")), "early").join(
         known.select(F.col("set_key").alias("late"), F.col("tokens").alias("b")), "late"
     )
@@ -165,7 +186,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are in order of ``doc_id`` and their number, from 0.  ``doc`` is a hash of id
     and text, so rows that repeat both are one document and keep the same lines.
-    Lines with fewer than ``TOKEN_WORDS`` words stay; NULL texts have none.
+    Lines without words stay; NULL texts have none.
     """
     texts = _texts(docs)
     split = texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -185,13 +206,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where(F.col("sets") > 1)
         .drop("sets")
     )
-    pair = lambda early: (F.col(f"{early}.set_key").alias("early"), F.col("own.set_key").alias("late"))
+    pair = lambda early: (
+        F.col(f"{early}.set_key").alias("early"), F.col("own.set_key").alias("late"),
+        F.array(_place(f"{early}."), _place("own.")).alias("places"),
+    )
     to_first = index.where((F.col("first") < F.col("own")) & _may_match("first", "own"))
-    settled = written_table(_similar(to_first.select(*pair("first")), sets, texts, counts))
+    settled = written_table(_similar(to_first.select(*pair("first")), split, counts))
     unsettled = index.drop("first").join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
     others = index.where(F.col("first") < F.col("own")).select("token", F.col("own").alias("other"))
     to_others = unsettled.join(others, "token").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
-    gone = settled.union(_similar(to_others.select(*pair("other")), sets, texts, counts)).distinct()
+    gone = settled.union(_similar(to_others.select(*pair("other")), split, counts)).distinct()
     known = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
         "set_key", "first", F.col("late").isNotNull().alias("gone")
     )

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.words import in_bitmap, key_bitmap
 from starforge.session import written_table
 
 # Phrases with fewer occurrences are no candidates.
@@ -49,9 +50,6 @@ _FILTER_SIZE = 1 << 22
 # Words of the corpus per range of quotients, so that a range fits a task.
 _RANGE_WORDS = 1 << 22
 
-# The bitmap of what is frequent has 32 bits for each entry, and at most 2 to this power (64 MB).
-_MOST_BITMAP_BITS = 29
-
 _U = np.uint64
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -134,23 +132,6 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, int]:
             return words, seed
 
 
-def _bitmap(keys: DataFrame) -> tuple[int, np.ndarray]:
-    """``(bits, bitmap)`` that has every ``key`` of ``keys``, found by its upper ``bits`` bits."""
-    bits = min(max(int(32 * keys.count()).bit_length(), 16), _MOST_BITMAP_BITS)
-    slot = F.shiftrightunsigned("key", 64 - bits) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()
-    size = len(parts[0][1]) if parts else 1
-    bitmap = np.zeros(-(-(1 << bits) // (8 * size)) * size, np.uint8)
-    for number, part in parts:
-        bitmap[(number - 1) * size : number * size] = np.frombuffer(part, np.uint8)
-    return bits, bitmap
-
-
-def _known(keys: np.ndarray, bitmap: tuple[int, np.ndarray]) -> np.ndarray:
-    slot = keys >> _U(64 - bitmap[0])
-    return (bitmap[1][slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
-
-
 def spread(keys: np.ndarray) -> np.ndarray:
     """``keys`` with their first row spread by the others; doing it twice gives ``keys`` again."""
     h = np.zeros(keys.shape[1], _U)
@@ -222,13 +203,13 @@ def count_phrases(
 
     def phrases(ids: np.ndarray, piece: np.ndarray) -> list[np.ndarray]:
         frequent, pairs = shared.value
-        usual = _known(ids, frequent)
+        usual = in_bitmap(ids, frequent)
         both = np.flatnonzero((piece[1:] == piece[:-1]) & usual[1:] & usual[:-1])
         two = spread(np.stack([ids[both], ids[both + 1]]))
         if pairs is None:
             return [two]
         start = np.zeros(len(ids) + 2, bool)
-        start[both[_known(two[0], pairs)]] = True
+        start[both[in_bitmap(two[0], pairs)]] = True
         found = []
         for n in range(3, words + 1):
             run = np.flatnonzero(np.logical_and.reduce([start[k : k + len(ids)] for k in range(n - 1)]))
@@ -308,9 +289,9 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     usual = words.where(F.col("n") >= LEAST_COUNT)
-    frequent = _bitmap(usual.select(F.col("id").alias("key")))
+    frequent = key_bitmap(usual.select(F.col("id").alias("key")))
     pairs = count_phrases(docs, seed, total, frequent)
-    longer = count_phrases(docs, seed, total, frequent, _bitmap(pairs))
+    longer = count_phrases(docs, seed, total, frequent, key_bitmap(pairs))
     phrases = pairs.unionByName(longer).select("ids", "n")
     candidates = phrases.withColumnRenamed("n", "a")
 

@@ -1,4 +1,4 @@
-"""Words of many texts as 64-bit hashes, computed with whole-array operations.
+"""Words of many texts as 64-bit hashes, computed with whole-array operations, and bitmaps of such hashes.
 
 A word is a run of letters, digits and non-ASCII characters, or a run of
 punctuation; white space separates words.  Case counts.  The hash of a word
@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _KIND = np.full(256, 2, np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -59,3 +61,29 @@ def word_hashes(texts: Sequence[str], kinds: np.ndarray = _KIND) -> Iterator[tup
         h ^= h >> np.uint64(32)
         yield h, np.searchsorted(first, start + at, "right") - 1
         at += len(part)
+
+
+# A bitmap has 32 bits for each entry, and at most 2 to this power (64 MB).
+_MOST_BITMAP_BITS = 29
+
+
+def key_bitmap(keys: DataFrame) -> tuple[int, np.ndarray]:
+    """``(bits, bitmap)`` that has every ``key`` of ``keys``, a 64-bit hash, found by its upper ``bits`` bits.
+
+    It is small enough for every task.  Other keys can be found too: a few, or more if there are more
+    than 16 million entries.
+    """
+    bits = min(max(int(32 * keys.count()).bit_length(), 16), _MOST_BITMAP_BITS)
+    slot = F.shiftrightunsigned("key", 64 - bits) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()
+    size = len(parts[0][1]) if parts else 1
+    bitmap = np.zeros(-(-(1 << bits) // (8 * size)) * size, np.uint8)
+    for number, part in parts:
+        bitmap[(number - 1) * size : number * size] = np.frombuffer(part, np.uint8)
+    return bits, bitmap
+
+
+def in_bitmap(keys: np.ndarray, bitmap: tuple[int, np.ndarray]) -> np.ndarray:
+    """Which of the unsigned ``keys`` a ``key_bitmap`` has."""
+    slot = keys >> np.uint64(64 - bitmap[0])
+    return (bitmap[1][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
