@@ -103,3 +103,13 @@ def test_utc_date_ignores_session_time_zone(spark):
 def test_normalize_name(spark):
     rows = [("  Xland\t of  the North ",), ("RAGAR ",)]
     assert _values(spark, rows, "c string", normalize_name("c")) == ["XLAND OF THE NORTH", "RAGAR"]
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from starforge.functions import digits_only_long, text_number
+
+    texts = ["12", " -1.5e3 ", ".5", "7.", "12d", "1e3f", "Infinity", "NaN", "", "1,5", "0x1", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(text_number("t")).collect()
+    assert [r[0] for r in got] == [12.0, -1500.0, 0.5, 7.0] + [None] * 8
+    digits = spark.createDataFrame([("123",), ("123\n",)], "t string").select(digits_only_long("t")).collect()
+    assert [r[0] for r in digits] == [123, None]

@@ -55,7 +55,7 @@ def test_failed_gate_replaces_nothing(spark, sf0001, scratch):
 
 
 def test_partitioned_temperature_round_trip(spark, scratch):
-    names = ["Xland", "XLAND ", "a/b", "Été", "123", "x=y", "two  spaces", "50%"]
+    names = ["Xland", "XLAND ", "", "a/b", "Été", "123", "x=y", "two  spaces", "50%"]
     rows = [(n, 2000, m, float(m), 0.5, i * 12 + m) for i, n in enumerate(names) for m in (1, 2)]
     df = spark.createDataFrame(
         rows,
