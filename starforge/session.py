@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Whether Spark deletes shuffle files at the end of the query that wrote them.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this application.
@@ -63,11 +66,21 @@ def written_table(df: DataFrame) -> DataFrame:
     """``df`` written as a Parquet table in the shared checkpoint folder and read from there.
 
     Cuts lineage as ``reliable_checkpoint`` does, takes less space, and lets the
-    planner see how large the table is.
+    planner see how large the table is.  What was shuffled to make the table is deleted
+    as soon as it is written, so the disks hold the shuffles of one table at a time.
     """
-    folder = work_dir(df.sparkSession, "table")
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    spark = df.sparkSession
+    folder = work_dir(spark, "table")
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(folder)
 
 
 def remove_run_folder(spark: SparkSession, path: str) -> None:
