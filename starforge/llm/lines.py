@@ -8,7 +8,7 @@ of each, so only those, the prefix, are joined:
 * lines with the same set of tokens are one node, known by its first place;
 * a shared prefix token makes two sets candidates if their sizes, and what can
   still be shared behind that token, allow the similarity (length and
-  positional filters);
+  positional filters), and if they share enough of their prefixes;
 * candidates are verified on the tokens of their lines, which are made again for these lines only.
 
 Copies of one line in thousands of variants would give a quadratic number of
@@ -23,8 +23,6 @@ expressions do all else.
 
 from __future__ import annotations
 
-import math
-import statistics
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,8 +85,8 @@ def _runs(lines: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def token_counts(lines: DataFrame) -> bytes:
     """How frequent each hash bucket's tokens are: 0 for a usual bucket, then by eighths of an octave up to 127.
 
-    A bucket holds many rare tokens, so only what stands out from most buckets is a
-    frequent one.
+    A bucket holds many rare tokens, so a frequent one shows by what its bucket has
+    beyond the median, as soon as that is more than chance explains.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +98,12 @@ def token_counts(lines: DataFrame) -> bytes:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
 
     partial = lines.select("text").mapInArrow(count, "bucket bigint, n bigint")
-    counts = dict(partial.groupBy("bucket").agg(F.sum("n")).collect())
-    usual = 2 * statistics.median(counts.values()) if len(counts) == _BUCKETS else 1
-    out = bytearray(_BUCKETS)
-    for bucket, n in counts.items():
-        out[bucket] = min(max(int(8 * math.log2(n / usual)), 0), 127)
-    return bytes(out)
+    total = np.zeros(_BUCKETS)
+    for bucket, n in partial.groupBy("bucket").agg(F.sum("n")).collect():
+        total[bucket] = n
+    usual = np.median(total)
+    excess = (total - usual) / (1 + 5 * np.sqrt(usual))
+    return np.clip(8 * np.log2(np.maximum(excess, 1)) + (excess > 1), 0, 127).astype(np.uint8).tobytes()
 
 
 def line_sets(lines: DataFrame, counts: bytes, wanted: tuple[int, np.ndarray] | None = None) -> DataFrame:
@@ -157,16 +155,19 @@ def _place(row: str) -> Column:
     return F.xxhash64(f"{row}doc_id", f"{row}line")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, counts: bytes) -> DataFrame:
-    """The set keys ``late`` of ``pairs(early, late, places)`` whose sets are similar enough.
+def _required(n: Column, m: Column) -> Column:
+    """How many tokens two similar sets of ``n`` and ``m`` share at least."""
+    return SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-9
 
-    ``places`` are those of a line of either set in ``lines``.  Texts are large, so no line is shuffled to
-    find these: every task picks them by a bitmap of all places.
-    """
-    pairs = written_table(pairs.distinct())
-    wanted = key_bitmap(pairs.select(F.explode("places").alias("key")))
-    own = line_sets(lines.select(_place("").alias("place"), "text"), counts, wanted).drop("place")
-    known = written_table(own.dropDuplicates(["set_key"]))
+
+def _may_match(a: str, b: str) -> Column:
+    """Length and positional filters for two sets that share a prefix token."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) >= _required(n, m)
+
+
+def _similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The set keys ``late`` of ``pairs(early, late)`` whose sets are similar enough; ``known`` has their tokens."""
     both = pairs.join(known.select(F.col("set_key").alias("early"), F.col("tokens").alias("a")), "early").join(
         known.select(F.col("set_key").alias("late"), F.col("tokens").alias("b")), "late"
     )
@@ -174,11 +175,30 @@ def _similar(pairs: DataFrame, lines: DataFrame, counts: bytes) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared)).select("late").distinct()
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Length and positional filters for two sets that share a prefix token."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    rest = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
-    return rest >= SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-9
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """``(token, own)``: the prefix tokens that several of ``sets`` have, and the sets that have them."""
+    entries = sets.select("set_key", F.posexplode("tokens").alias("at", "token"))
+    several = entries.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where(F.col("sets") > 1)
+    return several.join(sets.select("set_key", "n", "first"), "set_key").select(
+        "token", F.struct("first.doc_id", "first.line", "set_key", "n", "at").alias("own")
+    )
+
+
+def _other_pairs(late: DataFrame, index: DataFrame) -> DataFrame:
+    """``(early, late)``: the entries ``late(token, own)`` with all earlier sets of ``index`` that may be similar.
+
+    Beyond the shorter prefix, two sets share at most what is left of that set, so those
+    that share few prefix tokens can't be similar.
+    """
+    n, m = F.col("other.n"), F.col("own.n")
+    near = late.join(index.select("token", F.col("own").alias("other")), "token").where(
+        (F.col("other") < F.col("own")) & (F.least(n, m) >= SIMILARITY * F.greatest(n, m) - 1e-9)
+    )
+    pairs = near.groupBy(F.col("other.set_key").alias("early"), F.col("own.set_key").alias("late")).agg(
+        F.count("*").alias("shared"), F.max(n).alias("n"), F.max(m).alias("m"), F.max(_may_match("other", "own")).alias("fits")
+    )
+    rest = F.ceil(SIMILARITY * F.greatest("n", "m") - 1e-9) - 1
+    return pairs.where(F.col("fits") & (F.col("shared") + rest >= _required(F.col("n"), F.col("m")))).select("early", "late")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -196,30 +216,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Lines with the same key have the same tokens.
     same = [F.any_value(c).alias(c) for c in ("n", "tokens")]
     sets = written_table(lines.groupBy("set_key").agg(F.min(place).alias("first"), *same))
-    entries = sets.select("set_key", "first.doc_id", "first.line", "n", F.posexplode("tokens").alias("at", "token")).select(
-        "token", F.struct("doc_id", "line", "set_key", "n", "at").alias("own")
-    )
-    by_token = Window.partitionBy("token")
-    index = written_table(
-        entries.withColumn("first", F.min("own").over(by_token))
-        .withColumn("sets", F.count("*").over(by_token))
-        .where(F.col("sets") > 1)
-        .drop("sets")
-    )
-    pair = lambda early: (
-        F.col(f"{early}.set_key").alias("early"), F.col("own.set_key").alias("late"),
-        F.array(_place(f"{early}."), _place("own.")).alias("places"),
-    )
-    to_first = index.where((F.col("first") < F.col("own")) & _may_match("first", "own"))
-    settled = written_table(_similar(to_first.select(*pair("first")), split, counts))
-    unsettled = index.drop("first").join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
-    others = index.where(F.col("first") < F.col("own")).select("token", F.col("own").alias("other"))
-    to_others = unsettled.join(others, "token").where((F.col("other") < F.col("own")) & _may_match("other", "own"))
-    gone = settled.union(_similar(to_others.select(*pair("other")), split, counts)).distinct()
-    known = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
+    index = written_table(_shared_tokens(sets))
+    # Texts are large, so no line is shuffled to find the tokens of candidates: every task picks them by a bitmap.
+    wanted = key_bitmap(index.select(_place("own.").alias("key")).distinct())
+    known = line_sets(split.select(_place("").alias("place"), "text"), counts, wanted).drop("place")
+    known = written_table(known.join(index.select("own.set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"]))
+
+    first = index.groupBy("token").agg(F.min("own").alias("first"))
+    to_first = index.join(first, "token").where((F.col("first") < F.col("own")) & _may_match("first", "own"))
+    pairs = to_first.select(F.col("first.set_key").alias("early"), F.col("own.set_key").alias("late")).distinct()
+    settled = written_table(_similar(pairs, known))
+    unsettled = index.join(settled, F.col("own.set_key") == F.col("late"), "left_anti")
+    gone = written_table(settled.union(_similar(_other_pairs(unsettled, index), known)))
+    known_sets = sets.join(gone, F.col("set_key") == F.col("late"), "left").select(
         "set_key", "first", F.col("late").isNotNull().alias("gone")
     )
-    copies = lines.select("doc", "line", "set_key", place.alias("own")).join(known, "set_key")
+    copies = lines.select("doc", "line", "set_key", place.alias("own")).join(known_sets, "set_key")
     return copies.where((F.col("own") != F.col("first")) | F.col("gone")).select("doc", "line")
 
 
