@@ -220,7 +220,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Texts are large, so no line is shuffled to find the tokens of candidates: every task picks them by a bitmap.
     wanted = key_bitmap(index.select(_place("own.").alias("key")).distinct())
     known = line_sets(split.select(_place("").alias("place"), "text"), counts, wanted).drop("place")
-    known = written_table(known.join(index.select("own.set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"]))
+    known = written_table(known.dropDuplicates(["set_key"]))
 
     first = index.groupBy("token").agg(F.min("own").alias("first"))
     to_first = index.join(first, "token").where((F.col("first") < F.col("own")) & _may_match("first", "own"))
