@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -72,12 +73,18 @@ def _base_parts(text: str) -> list[tuple[str, int, int]]:
 
 
 def _weak_parts(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    found = []
+    # Parts of different kinds can overlap: ``ends`` has the furthest end so far.
+    found, starts = [], [start for _, start, _ in base]
+    ends = list(accumulate((end for _, _, end in base), max))
     for kind, _, pattern, needs in WEAK:
         if needs is None and not _LONG_RUN.search(text) or needs and not any(n in text for n in needs):
             continue
+        at = 0
         for m in pattern.finditer(text):
-            if all(m.end() <= start or end <= m.start() for _, start, end in base):
+            # Both lists go from left to right, so parts that end before this match are done with.
+            while at < len(ends) and ends[at] <= m.start():
+                at += 1
+            if at == len(ends) or m.end() <= starts[at]:
                 found.append((kind, m.start(), m.end()))
     return found
 
