@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling, quality
-from starforge.plans import analytics, climate, cube, dimensions, fact, forecast, history, layout, ports, presence, records
+from starforge.plans import analytics, climate, cube, dimensions, fact, feeds, forecast, history, layout, ports, presence, records
 from starforge.plans import revisions, travellers, warehouse
 from starforge.session import job_dir, work_dir
 from starforge.sources import code_lists, codebook, html_tables, staging
@@ -287,6 +287,16 @@ def country_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- records ------------------------------------------------------------------
 
 
+def port_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per admission port and landing hour."""
+    return feeds.port_hourly_load(read_arrivals(spark, data_dir))
+
+
+def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each landed file's mix of codes is from that of the file before it."""
+    return feeds.landing_drift(read_arrivals(spark, data_dir))
+
+
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids landed more than once: replays versus restatements."""
     return records.repeated_records(read_arrivals(spark, data_dir))
