@@ -159,12 +159,42 @@ def core_name(c: Column | str) -> Column:
     return F.trim(n)
 
 
+def _allowed_edits(name: Column) -> Column:
+    """How many letters may be wrong in a name: one from five letters on, two from nine on."""
+    return F.when(F.length(name) >= 9, 2).when(F.length(name) >= 5, 1).otherwise(0)
+
+
+def _letter_pairs(name: Column) -> Column:
+    """The different pairs of neighbouring letters of a name, with its start and end."""
+    framed = F.concat(F.lit("^"), name, F.lit("$"))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(framed) - 1), lambda i: F.substring(framed, i, F.lit(2))))
+
+
+def misspelt_pairs(names: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(name, label)``: each of ``names(name)`` with the ``labels(label)`` nearest to it, if few letters differ.
+
+    Every wrong letter changes at most two letter pairs, so close names share at least one pair; only names
+    that do are compared.  Labels at the same distance are all returned.
+    """
+    near = (
+        names.distinct().select("name", F.explode(_letter_pairs(F.col("name"))).alias("pair"))
+        .join(labels.distinct().select("label", F.explode(_letter_pairs(F.col("label"))).alias("pair")), "pair")
+        .where(F.abs(F.length("name") - F.length("label")) <= 2)
+        .select("name", "label").distinct()
+        .withColumn("edits", F.levenshtein("name", "label"))
+        .where(F.col("edits") <= F.least(_allowed_edits(F.col("name")), _allowed_edits(F.col("label"))))
+    )
+    nearest = near.groupBy("name").agg(F.min("edits").alias("edits"))
+    return near.join(nearest, ["name", "edits"]).select("name", "label")
+
+
 def align_country_names(codebook_countries: DataFrame, temperature_countries: DataFrame) -> DataFrame:
     """Pair codebook country labels with temperature-source country names.
 
     ``codebook_countries`` has ``(code, label)``; ``temperature_countries``
     has ``country``.  Names match first on their normalised form, then on
-    their core name.  Returns ``(temperature_country, origin_country_code,
+    their core name; what neither side could match then pairs by spelling,
+    so ``Irak`` never takes a label that has its own name.  Returns ``(temperature_country, origin_country_code,
     origin_country, match)`` with one row per pair and one row with NULL
     codebook columns for each temperature name left unmatched.
     """
@@ -195,6 +225,15 @@ def align_country_names(codebook_countries: DataFrame, temperature_countries: Da
         )
     )
     matched = exact.unionByName(core)
+    left = rest.join(core.select("temperature_country"), "temperature_country", "left_anti")
+    free = labels.join(names.select("_core"), "_core", "left_anti")
+    pairs = misspelt_pairs(left.select(F.col("_core").alias("name")), free.select(F.col("_core").alias("label")))
+    misspelt = (
+        left.join(pairs, F.col("_core") == F.col("name")).drop("_core", "_norm")
+        .join(free, F.col("label") == F.col("_core"))
+        .select("temperature_country", "origin_country_code", "origin_country", F.lit("spelling").alias("match"))
+    )
+    matched = matched.unionByName(misspelt)
     unmatched = names.join(matched.select("temperature_country"), "temperature_country", "left_anti").select(
         "temperature_country",
         F.lit(None).cast("string").alias("origin_country_code"),
