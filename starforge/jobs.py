@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling, quality
-from starforge.plans import analytics, climate, cube, dimensions, fact, feeds, forecast, history, layout, ports, presence, records
-from starforge.plans import revisions, travellers, warehouse
+from starforge.plans import analytics, climate, cube, dimensions, fact, feeds, forecast, history, layout, places, ports, presence
+from starforge.plans import records, revisions, travellers, warehouse
 from starforge.session import job_dir, work_dir
 from starforge.sources import code_lists, codebook, html_tables, staging
 from starforge.sources.tables import ARRIVAL_DOUBLE_COLUMNS, RAW_TABLES, read_table, table_path
@@ -276,6 +276,17 @@ def hottest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.hottest_months(_temperature(spark, data_dir))
 
 
+def world_temperature_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How warm each month was worldwide, whichever places had readings by then."""
+    return places.world_temperature_course(read_table(spark, data_dir, "city_temperatures"))
+
+
+def airport_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual monthly temperatures of the place nearest to each airport."""
+    airports = dimensions.build_airports(read_table(spark, data_dir, "airport_codes"), _pages(spark, data_dir))
+    return places.airport_climate(airports, read_table(spark, data_dir, "city_temperatures"))
+
+
 def country_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codebook country labels paired with temperature-source country names."""
     countries = codebook.attribute_labels(_entries(spark, data_dir), "I94CIT")
