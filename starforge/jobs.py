@@ -445,46 +445,39 @@ def _inputs(spark: SparkSession, data_dir: str) -> warehouse.RawInputs:
     )
 
 
-def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _built(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored warehouse, or tables built for this job alone where no whole one is stored."""
+    folder = job_dir(spark, "warehouse", "warehouse")
+    if warehouse.is_whole(spark, folder):
+        return warehouse.read_warehouse(spark, folder)
     return warehouse.stage_tables(spark, _inputs(spark, data_dir), work_dir(spark, "staged"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness and NULL-key checks of all eleven tables; fails, naming the tables, if one does not pass."""
-    report = quality.quality_report(_staged(spark, data_dir))
+    report = quality.quality_report(_built(spark, data_dir))
     return spark.createDataFrame(quality.enforce_quality_gate(report), report.schema)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row, per declared key."""
-    return quality.duplicate_keys(_staged(spark, data_dir))
+    return quality.duplicate_keys(_built(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact values missing from their dimension.
-
-    Only the fact and the seven dimensions its foreign keys point to are built.
-    """
-    records = read_arrivals(spark, data_dir)
-    entries = _entries(spark, data_dir)
-    targets = dimensions.build_observed_dimensions(records, entries)
-    targets["admission_port"] = dimensions.build_port(entries)
-    targets["applicant_origin_country"] = dimensions.build_origin_country(entries)
-    targets["us_states"] = dimensions.build_states(_pages(spark, data_dir))
-    fact_rows = fact.build_fact(
-        records, targets["visa"], targets["status_flag"], targets["arrival_mode"]
-    )
-    return quality.dangling_foreign_keys(fact_rows, targets)
+    """Fact values missing from their dimension."""
+    tables = _built(spark, data_dir)
+    return quality.dangling_foreign_keys(tables[warehouse.FACT_TABLE], tables)
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and maximum-length violations of the built tables."""
-    return quality.column_violations(_staged(spark, data_dir))
+    return quality.column_violations(_built(spark, data_dir))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per source record?"""
-    return quality.row_count_match(read_arrivals(spark, data_dir), fact_application(spark, data_dir))
+    return quality.row_count_match(read_arrivals(spark, data_dir), _built(spark, data_dir)[warehouse.FACT_TABLE])
 
 
 # -- storage ------------------------------------------------------------------
@@ -498,9 +491,10 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, then publish every stored table to a target location."""
+    """Publish every stored table to a target location; builds the warehouse first where no whole one is stored."""
     folder = job_dir(spark, "warehouse", "warehouse")
-    warehouse.build_warehouse(spark, _inputs(spark, data_dir), folder)
+    if not warehouse.is_whole(spark, folder):
+        warehouse.build_warehouse(spark, _inputs(spark, data_dir), folder)
     stored = warehouse.read_warehouse(spark, folder)
     return warehouse.publish_tables(spark, stored, job_dir(spark, "published", "published"))
 

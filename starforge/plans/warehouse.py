@@ -12,7 +12,9 @@
 3. The quality gate runs over all eleven staged tables; if any check fails
    the run stops and no published table has been touched.
 4. Each staged table replaces ``<output>/<table>`` whole, dimensions first,
-   and the run's staging folder is removed.
+   and the run's staging folder is removed.  ``<output>/_build`` says whether the
+   tables are whole: while some are replaced and others not yet, and after a stop
+   in between, ``read_warehouse`` refuses to read them together.
 
 Ids depend only on the input, so a rerun over the same input writes identical
 tables, and a rerun after a stop simply rebuilds everything.
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.quality import enforce_quality_gate, report_from_checks, table_checks
 from starforge.plans import dimensions, fact
-from starforge.session import remove_run_folder
+from starforge.session import path_exists, remove_run_folder
 from starforge.sources.code_lists import DEFAULT_PAGES, CodeListPages
 from starforge.sources.codebook import current_entries
 
@@ -106,10 +108,22 @@ def stage_tables(
     return staged | {FACT_TABLE: _stage(spark, fact_rows, f"{folder}/{FACT_TABLE}")}
 
 
+def _mark_whole(spark: SparkSession, root: str, whole: bool) -> None:
+    _write(spark.createDataFrame([(whole,)], "whole boolean").coalesce(1), f"{root}/_build")
+
+
+def is_whole(spark: SparkSession, warehouse_dir: str) -> bool:
+    """Whether all eleven tables are stored and come from one build."""
+    state = f"{warehouse_dir.rstrip('/')}/_build"
+    # Spark writes _SUCCESS last, so a state half written does not count.
+    return path_exists(spark, f"{state}/_SUCCESS") and spark.read.schema("whole boolean").parquet(state).first().whole
+
+
 def store_table(spark: SparkSession, name: str, df: DataFrame, output_dir: str) -> DataFrame:
     """Stage ``df``, check it, replace ``<output_dir>/<name>`` by it and return the stored table.
 
     Raises ``QualityGateError``, with the published table untouched, when it fails a check.
+    The tables of an earlier build no longer count as whole, since one is newer than the rest.
     """
     root = output_dir.rstrip("/")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
@@ -117,6 +131,8 @@ def store_table(spark: SparkSession, name: str, df: DataFrame, output_dir: str)
         staged = _stage(spark, df, f"{staging}/{name}")
         checks = table_checks({name: staged}).collect()
         enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
+        if is_whole(spark, root):
+            _mark_whole(spark, root, False)
         return _stage(spark, staged, f"{root}/{name}")
     finally:
         remove_run_folder(spark, staging)
@@ -152,8 +168,10 @@ def build_warehouse(
         checks = table_checks(staged).collect()
         enforce_quality_gate(report_from_checks(spark.createDataFrame(checks)))
         rows = {r["table_name"]: r["rows"] for r in checks}
+        _mark_whole(spark, root, False)
         for name in WAREHOUSE_TABLES:
             _write(staged[name], f"{root}/{name}")
+        _mark_whole(spark, root, True)
     finally:
         # Made by this run under a fresh name, and of no use after it.
         remove_run_folder(spark, staging)
@@ -163,8 +181,10 @@ def build_warehouse(
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The stored warehouse tables by name."""
+    """The stored warehouse tables by name; fails unless they are whole and from one build."""
     root = warehouse_dir.rstrip("/")
+    if not is_whole(spark, root):
+        raise FileNotFoundError(f"No whole warehouse in {root}: run build_warehouse (again)")
     return {name: spark.read.parquet(f"{root}/{name}") for name in WAREHOUSE_TABLES}
 
 

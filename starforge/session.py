@@ -83,6 +83,12 @@ def written_table(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder the calling job created earlier in the same run.
 

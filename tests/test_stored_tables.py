@@ -52,6 +52,42 @@ def test_an_empty_table_fails_by_name_and_leaves_the_stored_one(spark, scratch):
     assert spark.read.parquet(f"{scratch}/us_states").count() == 1
 
 
+def test_checks_and_publishing_read_what_is_stored(spark, sf0001, folders, monkeypatch):
+    built = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, sf0001).collect()}
+    root = folders / "warehouse/warehouse"
+    before = {p: p.stat().st_mtime_ns for p in root.rglob("*")}
+    with monkeypatch.context() as only_stored:
+        only_stored.setattr(warehouse, "stage_tables", None)
+        assert all(r.passed for r in jobs.quality_gate(spark, sf0001).collect())
+        assert jobs.check_row_counts(spark, sf0001).first().equal
+        for check in (jobs.check_unique, jobs.check_foreign_keys, jobs.check_columns):
+            check(spark, sf0001).collect()
+        assert {r.table_name: r.row_count for r in jobs.publish_tables(spark, sf0001).collect()} == built
+    assert {p: p.stat().st_mtime_ns for p in root.rglob("*")} == before
+
+
+def test_a_stop_between_two_tables_is_noticed(spark, sf0001, scratch, monkeypatch):
+    inputs, write = jobs._inputs(spark, sf0001), warehouse._write
+    warehouse.build_warehouse(spark, inputs, scratch)
+    assert warehouse.is_whole(spark, scratch)
+
+    def stop_at_visa(df, path):
+        if path == f"{scratch}/visa":
+            raise KeyboardInterrupt
+        write(df, path)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "_write", stop_at_visa)
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.build_warehouse(spark, inputs, scratch)
+    with pytest.raises(FileNotFoundError, match="build_warehouse"):
+        warehouse.read_warehouse(spark, scratch)
+    warehouse.build_warehouse(spark, inputs, scratch)
+    assert len(warehouse.read_warehouse(spark, scratch)) == 11
+    warehouse.store_table(spark, "us_states", spark.createDataFrame([("Ohio", "OH")], "state string, state_code string"), scratch)
+    assert not warehouse.is_whole(spark, scratch)
+
+
 STREAMS = {
     "stream_upsert_latest": ("upsert", "versions/batch_id=0", "current/upto=7"),
     "incremental_dimension_keys": ("visa_keys", "visa/batch_id=0", "visa/batch_id=7"),
