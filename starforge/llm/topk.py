@@ -1,7 +1,9 @@
 """Exact top-k search by inner product with a dual-tree traversal.
 
 Queries and data are both indexed in cover trees: a node has a centre and a
-covering radius, and its children cover the same points with half the radius.
+covering radius, and opens into children round points that lie more than half the
+radius apart.  Up to 16 such points are taken; where more would fit, as in vectors of
+many dimensions, some children keep a wider radius, which costs time but no result.
 For a query node and a data node, no pair scores above
 
     <q, d> + |q| r_d + |d| r_q + r_q r_d        (centres q, d; radii r)
@@ -10,24 +12,23 @@ If that is below the worst kth score of the node's queries, the pair of nodes is
 skipped with everything below it; otherwise the larger node is opened, and
 leaves are compared by matrix products.
 
-Spark spreads the data: each task indexes its vectors block by block, and the kth
-scores carry over from block to block, so later blocks are pruned more.
-The queries come to all tasks in blocks of bounded size.  Only each task's best k
-per query are shuffled.
+Spark brings every block of queries together with every share of the data, both of
+bounded size, and searches each such pair in one task.  There the data are indexed
+piece by piece, and the kth scores carry over, so later pieces are pruned more.  Only
+the best k of each pair are shuffled again; no vectors pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vectors that one data tree holds, and queries (about) that all tasks get at once.
+# Vectors that one data tree holds, and queries and vectors (about) that one task gets at once.
 BLOCK_ROWS = 8_192
-QUERY_ROWS = 16_384
+QUERY_ROWS = 32_768
+SHARE_ROWS = 131_072
 _LEAF = 128
 
 
@@ -133,30 +134,37 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     queries = queries.where(usable).select("vec_id", "vector").dropDuplicates(["vec_id"])
     vectors = vectors.where(usable).select("vec_id", "vector")
     rows, length = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    length = length or 1
     blocks = max(1, -(-rows // QUERY_ROWS))
-
-    def search_with(ids: np.ndarray, x: np.ndarray):
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            best = Best(ids, x, k) if len(ids) else None
-            for batch in batches:
-                for at in range(0, len(batch) if best else 0, BLOCK_ROWS):
-                    part = batch.iloc[at : at + BLOCK_ROWS]
-                    best.search(part["vec_id"].to_numpy(np.int64), _matrix(part["vector"], x.shape[1]))
-            if best:
-                query, place = np.nonzero(best.score > -np.inf)
-                yield pd.DataFrame(
-                    {"query_id": ids[query], "vec_id": best.found[query, place],
-                     "score": best.score[query, place].astype(np.int64)}
-                )
-
-        return search
-
-    found = None
-    for i in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toPandas()
-        search = search_with(block["vec_id"].to_numpy(np.int64), _matrix(block["vector"], length or 1))
-        part = vectors.mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
-        found = part if found is None else found.unionByName(part)
+    # Enough shares to keep all cores busy, but none smaller than one tree.
+    total, cores = vectors.count(), queries.sparkSession.sparkContext.defaultParallelism
+    shares = max(1, -(-total // SHARE_ROWS), min(-(-cores // blocks), -(-total // BLOCK_ROWS)))
+
+    def search(block: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or share.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        ids = block["vec_id"].to_numpy(np.int64)
+        best = Best(ids, _matrix(block["vector"], length), k)
+        for at in range(0, len(share), BLOCK_ROWS):
+            part = share.iloc[at : at + BLOCK_ROWS]
+            best.search(part["vec_id"].to_numpy(np.int64), _matrix(part["vector"], length))
+        query, place = np.nonzero(best.score > -np.inf)
+        return pd.DataFrame(
+            {"query_id": ids[query], "vec_id": best.found[query, place], "score": best.score[query, place].astype(np.int64)}
+        )
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    # Dealt by id and vector, so that an id with many vectors does not fill one share.
+    dealt = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shares)).cast("int")
+    in_blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    found = (
+        in_blocks.withColumn("share", every(shares))
+        .groupBy("block", "share")
+        .cogroup(vectors.withColumn("share", dealt).withColumn("block", every(blocks)).groupBy("block", "share"))
+        .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+    )
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(by_score))
