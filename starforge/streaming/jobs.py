@@ -288,16 +288,17 @@ def incremental_refresh(
     visa_labels = attribute_labels(codebook_entries, "I94VISA")
     mode_labels = attribute_labels(codebook_entries, "I94MODE")
     specs = {
-        "visa": (dimensions.visa_tuple(), dimensions.VISA_KEY, "visa_id"),
-        "status_flag": (dimensions.status_flag_tuple(), dimensions.STATUS_FLAG_KEY, "status_flag_id"),
-        "arrival_mode": (dimensions.arrival_mode_tuple(), dimensions.ARRIVAL_MODE_KEY, "arrival_mode_id"),
+        "visa": (dimensions.VISA_KEY, "visa_id"),
+        "status_flag": (dimensions.STATUS_FLAG_KEY, "status_flag_id"),
+        "arrival_mode": (dimensions.ARRIVAL_MODE_KEY, "arrival_mode_id"),
     }
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        for name, (columns, key, id_col) in specs.items():
-            new = extend_dimension(
-                spark, _batch_tuples(df, columns, key), key, id_col, f"{root}/{name}", batch_id
-            )
+        members = dimensions.observed_members(df, "source_file")
+        for name, (key, id_col) in specs.items():
+            columns = [F.col(f"c{i + 1}").alias(k) for i, k in enumerate(key)]
+            tuples = _batch_tuples(members.where(F.col("dimension") == name), columns, key)
+            new = extend_dimension(spark, tuples, key, id_col, f"{root}/{name}", batch_id)
             if name == "visa":
                 new = decode_labels(new, "visa_category_code", visa_labels, "visa_category")
             elif name == "arrival_mode":
@@ -309,7 +310,7 @@ def incremental_refresh(
             name: read_batches(spark, f"{root}/{name}").where(F.col("batch_id") <= batch_id)
             for name in specs
         }
-        dates = dimensions.record_dates(df).distinct()
+        dates = members.where(F.col("dimension") == "date").select("date").distinct()
         stored_dates = read_batches(spark, f"{root}/date")
         if stored_dates is not None:
             dates = dates.join(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starforge import jobs
@@ -105,3 +106,24 @@ def test_streams_resume_and_pass_over_half_written_folders(spark, sf0001, folder
     batches = len(list((folders / "state" / name / "checkpoint/commits").glob("[0-9]*")))
     assert sorted(map(str, getattr(jobs, job)(spark, sf0001).collect())) == first != []
     assert len(list((folders / "state" / name / "checkpoint/commits").glob("[0-9]*"))) == batches
+
+
+LANDED_TOGETHER = {
+    "incremental_refresh": "refresh",
+}
+
+
+@pytest.mark.parametrize("job", LANDED_TOGETHER)
+def test_files_that_landed_together_make_one_batch(spark, sf0001, folders, job):
+    expected = sorted(map(str, getattr(jobs, job)(spark, sf0001).collect()))
+    # The same records in three files, each with rows of every source file.
+    several = folders / "several"
+    (several / "arrival_records.parquet").mkdir(parents=True)
+    (several / "codebook_texts.parquet").symlink_to(f"{sf0001}/codebook_texts.parquet")
+    records = pq.read_table(f"{sf0001}/arrival_records.parquet")
+    for part in range(3):
+        pq.write_table(records.take(list(range(part, len(records), 3))), several / f"arrival_records.parquet/{part}.parquet")
+    spark.conf.set("spark.starforge.state", f"{folders}/state-of-several")
+    assert sorted(map(str, getattr(jobs, job)(spark, str(several)).collect())) == expected != []
+    commits = folders / "state-of-several" / LANDED_TOGETHER[job] / "checkpoint/commits"
+    assert len(list(commits.glob("[0-9]*"))) == 1
