@@ -144,7 +144,7 @@ def dedup_records(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
     out = f"{root}/rows"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.dropDuplicates().withColumn(
+        rows = df.repartition("cicid").dropDuplicates().withColumn(
             "ingest_month", F.trunc(utc_date("ingested_at"), "month")
         )
         if partition_values(spark, out, "ingest_month"):
