@@ -36,15 +36,18 @@ def version_changes(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
     ``earlier`` has the changes up to now.  Files apply in the order of their names.
     """
-    landed = _versions(rows).groupBy("cicid", "source_file").agg(F.max("version").alias("version"))
+    # One shuffle serves both the latest version of each file and the steps between files.  It goes by a
+    # hash of the record id, since windows over a floating-point column don't make use of rows spread by it.
+    spread = F.xxhash64("cicid").alias("_spread")
+    landed = _versions(rows).select(spread, "*").repartition("_spread").groupBy("_spread", "cicid", "source_file").agg(F.max("version").alias("version"))
     landed = landed.withColumn("known", F.lit(False))
     if earlier is not None:
         touched = earlier.join(landed.select("cicid").distinct(), "cicid", "left_semi")
         known = touched.groupBy("cicid").agg(F.max("after").alias("version"))
         landed = landed.unionByName(
-            known.select("cicid", F.lit(None).cast("string").alias("source_file"), "version", F.lit(True).alias("known"))
+            known.select(spread, "cicid", F.lit(None).cast("string").alias("source_file"), "version", F.lit(True).alias("known"))
         )
-    by_file = Window.partitionBy("cicid").orderBy(F.desc("known"), "source_file")
+    by_file = Window.partitionBy("_spread", "cicid").orderBy(F.desc("known"), "source_file")
     latest = landed.withColumn("after", F.max("version").over(by_file.rowsBetween(Window.unboundedPreceding, 0)))
     steps = latest.withColumn("before", F.lag("after").over(by_file))
     return steps.where(~F.col("known") & ~F.col("after").eqNullSafe(F.col("before"))).select("cicid", "source_file", "before", "after")

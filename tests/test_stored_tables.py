@@ -111,6 +111,7 @@ def test_streams_resume_and_pass_over_half_written_folders(spark, sf0001, folder
 LANDED_TOGETHER = {
     "incremental_refresh": "refresh",
     "stream_dedup_records": "dedup",
+    "port_month_ledger": "ledger",
 }
 
 
