@@ -242,7 +242,8 @@ def extend_dimension(
 
 
 def _batch_tuples(df: DataFrame, columns: list[Column], key: Sequence[str]) -> DataFrame:
-    return df.select(*columns, "source_file").groupBy(*key).agg(
+    # The least text can't be kept in a hash aggregation; made distinct first, few rows are left to sort.
+    return df.select(*columns, "source_file").distinct().groupBy(*key).agg(
         F.min("source_file").alias("first_file")
     )
 

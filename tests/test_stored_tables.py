@@ -112,6 +112,7 @@ LANDED_TOGETHER = {
     "incremental_refresh": "refresh",
     "stream_dedup_records": "dedup",
     "port_month_ledger": "ledger",
+    "incremental_dimension_keys": "visa_keys",
 }
 
 
