@@ -113,6 +113,7 @@ LANDED_TOGETHER = {
     "stream_dedup_records": "dedup",
     "port_month_ledger": "ledger",
     "incremental_dimension_keys": "visa_keys",
+    "stream_daily_port_counts": "port_counts",
 }
 
 
