@@ -182,7 +182,8 @@ def upsert_latest(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
     order = ("ingested_at", "source_file")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        latest_rows(df, "cicid", order).write.mode("overwrite").parquet(
+        # Few records land twice in a batch, so sorting whole rows before the shuffle would only cost.
+        latest_rows(df.repartition("cicid"), "cicid", order).write.mode("overwrite").parquet(
             batch_path(f"{root}/versions", batch_id)
         )
 
@@ -198,10 +199,10 @@ def upsert_latest(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
     )
     if snapshots:
         merged = merged.unionByName(spark.read.parquet(f"{root}/current/upto={done}"))
+    if snapshots or len(fresh) > 1:
+        merged = latest_rows(merged.repartition("cicid"), "cicid", order).select(*ARRIVAL_COLUMNS)
     target = f"{root}/current/upto={fresh[-1]}"
-    latest_rows(merged, "cicid", order).select(*ARRIVAL_COLUMNS).write.mode("overwrite").parquet(
-        target
-    )
+    merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -114,6 +114,7 @@ LANDED_TOGETHER = {
     "port_month_ledger": "ledger",
     "incremental_dimension_keys": "visa_keys",
     "stream_daily_port_counts": "port_counts",
+    "stream_upsert_latest": "upsert",
 }
 
 
