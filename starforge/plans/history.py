@@ -44,9 +44,11 @@ def record_history(landed: DataFrame) -> DataFrame:
     record id, NULL for its last one; versions that landed at the same moment share their
     period.  The order in which rows landed does not matter.
     """
-    # One shuffle by record id serves both the removal of repeats and the periods.
-    versions = landed.select(*ARRIVAL_COLUMNS).repartition("cicid").dropDuplicates()
-    latest_first = Window.partitionBy("cicid").orderBy(F.desc(LANDED_AT))
+    # One shuffle serves both the removal of repeats and the periods.  It goes by a hash of the record
+    # id, since windows over a floating-point column don't make use of rows that are spread by it.
+    rows = landed.select(F.xxhash64("cicid").alias("_spread"), *ARRIVAL_COLUMNS)
+    versions = rows.repartition("_spread").dropDuplicates()
+    latest_first = Window.partitionBy("_spread", "cicid").orderBy(F.desc(LANDED_AT))
     before = F.lag(LANDED_AT).over(latest_first)
     return (
         versions.withColumn("_next", F.when(before > F.col(LANDED_AT), before))
@@ -72,11 +74,13 @@ def _ended_month(ended: Column) -> Column:
 
 
 def store_history(history: DataFrame, path: str) -> None:
-    """Write ``history`` to the new folder ``path``, split by the month in which versions ended."""
+    """Write ``history`` to the new folder ``path``, split by the month in which versions ended.
+
+    Each task writes one file for every month that it has versions of.  The history comes
+    spread by record id, so whole rows need not be shuffled again for that.
+    """
     ended = history.withColumn(_ENDED, _ended_month(F.col("valid_to")))
-    # Current versions are most of the table; the record id spreads them over many files.
-    spread = F.pmod(F.xxhash64("cicid"), F.lit(64))
-    ended.repartition(_ENDED, spread).sortWithinPartitions("valid_from").write.partitionBy(_ENDED).parquet(path)
+    ended.sortWithinPartitions(_ENDED, "valid_from").write.partitionBy(_ENDED).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

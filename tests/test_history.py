@@ -68,3 +68,8 @@ def test_late_rows_split_periods(spark, landed):
 def test_empty_history(spark, scratch):
     history.store_history(history.record_history(spark.createDataFrame([], ARRIVAL_RECORD_SCHEMA)), f"{scratch}/history")
     assert history.read_history(spark, f"{scratch}/history").count() == 0
+
+
+def test_whole_rows_are_shuffled_once(spark, landed):
+    whole = history.record_history(spark.createDataFrame(landed, ARRIVAL_RECORD_SCHEMA))
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
