@@ -38,9 +38,18 @@ def repeated_records(arrivals: DataFrame) -> DataFrame:
     """Record ids landed more than once, with their number of distinct versions.
 
     Rows are first reduced to distinct versions (all columns, NULL equal to
-    NULL) with their copy counts, then per record id.
+    NULL) with their copy counts, then per record id.  Versions of a record id
+    are told apart by a 128-bit digest of the whole row, so that only the
+    digests are shuffled.
     """
-    versions = arrivals.groupBy(*ARRIVAL_COLUMNS).agg(F.count("*").alias("copies"))
+    # The hash functions pass over NULL; the array says which columns hold one.
+    row = [F.array(*[F.isnull(c) for c in ARRIVAL_COLUMNS]), *ARRIVAL_COLUMNS]
+    digest = [F.xxhash64(F.lit(half), *row).alias(f"digest_{half}") for half in (1, 2)]
+    versions = (
+        arrivals.select("cicid", "ingested_at", *digest)
+        .groupBy("cicid", "ingested_at", "digest_1", "digest_2")
+        .agg(F.count("*").alias("copies"))
+    )
     per_id = versions.groupBy("cicid").agg(
         F.sum("copies").alias("landed_rows"),
         F.count("*").alias("versions"),
