@@ -57,9 +57,10 @@ def daily_port_counts(
     ids over all counted rows; ``too_late`` is ``(arrival_date, port_code,
     late_rows)``.
 
-    Each batch stores its distinct ``(arrival_date, port_code, cicid)`` keys
+    Each batch stores the ``(arrival_date, port_code, cicid)`` keys of its rows
     under ``keys/arrival_month=<m>/batch_id=<b>``, replacing only its own
-    folders.  Counts are kept as a snapshot ``counts/upto=<batch>``; a run
+    folders.  Repeated keys are left to the count, which must find those of
+    different batches anyway, so a batch shuffles nothing.  Counts are kept as a snapshot ``counts/upto=<batch>``; a run
     recounts only the arrival months that newer batches touched (reading just
     those month folders) and keeps the snapshot's rows for the other months.
     """
@@ -75,7 +76,7 @@ def daily_port_counts(
         ).where(F.col("arrival_date").isNotNull())
         deadline = (F.unix_date("arrival_date") + late_after_days) * F.lit(MICROS_PER_DAY)
         late = F.col("landed") > deadline
-        keys = rows.where(~late).select("arrival_date", "port_code", "cicid").distinct()
+        keys = rows.where(~late).select("arrival_date", "port_code", "cicid")
         keys.withColumn("arrival_month", F.date_format(F.trunc("arrival_date", "month"), "yyyy-MM")).withColumn(
             "batch_id", F.lit(batch_id)
         ).sortWithinPartitions("arrival_month").write.mode("overwrite").option(

@@ -139,6 +139,21 @@ def test_daily_port_counts_drop_late_rows(spark, scratch):
     ]
 
 
+def test_a_batch_of_daily_port_counts_stores_one_file_a_month_and_task(spark, scratch):
+    day = float((dt.date(2016, 1, 1) - dt.date(1960, 1, 1)).days)
+    rows = [rec(i % 20, "f1", 2 + i // 20, i94port="P", arrdate=day) for i in range(40)]
+    land(f"{scratch}/landing", "f1", rows, 1)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts, _ = streams.daily_port_counts(spark, landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state")
+        assert [tuple(r) for r in counts.collect()] == [(dt.date(2016, 1, 1), "P", 20)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    stored = os.listdir(f"{scratch}/state/keys/arrival_month=2016-01/batch_id=0")
+    assert len([f for f in stored if f.endswith(".parquet")]) == 1
+
+
 def test_landing_lateness(spark):
     day = (dt.date(2016, 1, 1) - dt.date(1960, 1, 1)).days
     df = spark.createDataFrame(
