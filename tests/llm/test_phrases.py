@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,3 +83,16 @@ def test_filters_hold_exactly_what_was_counted():
         assert dict(zip(map(tuple, counted[0].T.tolist()), counted[1].tolist())) == expected
         back = phrases.unpacked(phrases.packed(counted, 5, 3), 3, words)
         assert (back[0] == counted[0]).all() and (back[1] == counted[1]).all()
+
+
+def test_a_task_hands_on_full_filters_before_they_take_much_memory():
+    rng = np.random.default_rng(5)
+    blocks = (rng.integers(0, 1 << 63, (2, 1 << 17), np.uint64) for _ in range(24))
+    tracemalloc.start()
+    try:
+        total = sum(int(n.sum()) for _, n in phrases.gathered(blocks))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 24 << 17
+    assert peak < 192 << 20
